@@ -1,12 +1,19 @@
-"""Compare a Spark result with a DuckDB statement over the same tables."""
+"""Compare a Spark result with a DuckDB statement over the same tables.
+
+Both sides are reduced to plain Python values before comparing: timestamps
+become epoch microseconds and dates days since the epoch, so rows far outside
+Python's datetime range compare too.
+"""
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLES = [
     "shop_actions", "action_lines", "access_lines", "marketing_events",
@@ -24,44 +31,42 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(value.tolist())
-    if isinstance(value, (list, tuple)):
-        return tuple(value)
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+def _key(row: tuple) -> tuple:
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+def _plain(value):
+    if isinstance(value, list):
+        return tuple(value)
+    return value
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    for col in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[col]):
-            pdf[col] = pdf[col].astype("datetime64[us]")
-    return list(pdf.columns), rows_of(pdf)
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
+        elif isinstance(f.dataType, T.DateType):
+            cols.append(F.unix_date(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    rows = [tuple(_plain(v) for v in r) for r in df.select(*cols).collect()]
+    return df.columns, sorted(rows, key=_key)
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.execute(sql).df()
-    for col in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[col]):
-            pdf[col] = pdf[col].dt.tz_localize(None) if getattr(pdf[col].dt, "tz", None) else pdf[col]
-            pdf[col] = pdf[col].astype("datetime64[us]")
-    return list(pdf.columns), rows_of(pdf)
+    table = con.execute(sql).to_arrow_table()
+    arrays = []
+    for col in table.columns:
+        typ = col.type
+        if pa.types.is_timestamp(typ):
+            col = pc.cast(pc.cast(col, pa.timestamp("us", tz=typ.tz)), pa.int64())
+        elif pa.types.is_date(typ):
+            col = pc.cast(pc.cast(col, pa.date32()), pa.int32())
+        arrays.append(col)
+    plain = pa.table(arrays, names=table.column_names).to_pylist()
+    rows = [tuple(_plain(r[c]) for c in table.column_names) for r in plain]
+    return table.column_names, sorted(rows, key=_key)
 
 
 def assert_matches_sql(df, tables_dir: str, sql: str) -> int:
