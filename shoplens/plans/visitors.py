@@ -203,6 +203,11 @@ SELECT make_timestamp({_HOUR_SQL} * 1000000) AS window_start,
 FROM shop_actions WHERE behavior = 'pv' GROUP BY {_HOUR_SQL}
 """
 
+UV_WINDOW_UPSERT_SQL = f"""
+SELECT make_timestamp(({_HOUR_SQL} + 3600) * 1000000) AS window_end, count(DISTINCT {_OFFSET_SQL})::BIGINT AS uv_count
+FROM shop_actions WHERE behavior = 'pv' GROUP BY {_HOUR_SQL}
+"""
+
 RUNNING_UNIQUE_VISITORS_SQL = f"""
 WITH v AS (SELECT {_HOUR_SQL} AS h, epoch_s, {_OFFSET_SQL} AS o FROM shop_actions WHERE behavior = 'pv'),
      s AS (SELECT DISTINCT h, epoch_s FROM v)

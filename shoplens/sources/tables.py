@@ -42,9 +42,10 @@ def stream_table(
     """Read a table as a stream of newly landed Parquet files.
 
     The stream watches ``tables_dir`` and picks up every file landed there
-    under the table's file name ``<name>.parquet``.
+    whose name starts with the table's name (``<name>.parquet``,
+    ``<name>-0001.parquet``, ...), in the order the files arrive.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir.rstrip("/"))
