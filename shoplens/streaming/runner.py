@@ -28,7 +28,7 @@ from shoplens.sources.tables import SCHEMAS, stream_table
 
 # 9999-12-31 23:59:59 UTC: the event time of the end-of-input row.
 END_EPOCH_S = 253_402_300_799
-END_FLAG = "_end"
+END_FLAG = "end_of_input"
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,13 @@ def stream_folder(spark: SparkSession, job: str, root: str | None = None) -> Str
     return StreamFolder(root or run_dir(spark, job))
 
 
-def _ensure_control(spark: SparkSession, folder: StreamFolder, table: str) -> str:
+def _ensure_control(spark: SparkSession, folder: StreamFolder, table: str, schema: str | None = None) -> str:
     path = f"{folder.control}/{table}"
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        spark.createDataFrame([], SCHEMAS[table]).write.mode("append").parquet(path)
+        spark.createDataFrame([], schema or SCHEMAS[table]).write.mode("append").parquet(path)
     return path
 
 
@@ -70,7 +70,12 @@ def source_with_end(spark: SparkSession, tables_dir: str, table: str, folder: St
     Adds the boolean column ``_end``, true only on the end-of-input row.
     """
     data = stream_table(spark, tables_dir, table, max_files_per_trigger)
-    control = spark.readStream.schema(SCHEMAS[table]).parquet(_ensure_control(spark, folder, table))
+    return with_end(spark, data, SCHEMAS[table], table, folder)
+
+
+def with_end(spark: SparkSession, data: DataFrame, schema: str, name: str, folder: StreamFolder) -> DataFrame:
+    """Union a stream with the end-of-input control stream ``name`` of the same columns."""
+    control = spark.readStream.schema(schema).parquet(_ensure_control(spark, folder, name, schema))
     return data.withColumn(END_FLAG, F.lit(False)).unionByName(control.withColumn(END_FLAG, F.lit(True)))
 
 
@@ -99,6 +104,12 @@ def close_input(spark: SparkSession, folder: StreamFolder, table: str) -> None:
     spark.createDataFrame([end_row(table)], SCHEMAS[table]).write.mode("append").parquet(path)
 
 
+def close_stream(spark: SparkSession, folder: StreamFolder, name: str, schema: str, row: dict) -> None:
+    """Land an end-of-input row on the control stream ``name`` (bounded replays only)."""
+    path = _ensure_control(spark, folder, name, schema)
+    spark.createDataFrame([row], schema).write.mode("append").parquet(path)
+
+
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now, then stop (resumable later)."""
     query = writer.trigger(availableNow=True).start()
