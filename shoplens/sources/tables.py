@@ -41,11 +41,22 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of newly landed Parquet files.
 
-    The stream watches ``tables_dir`` and picks up every file landed there
-    whose name starts with the table's name (``<name>.parquet``,
-    ``<name>-0001.parquet``, ...), in the order the files arrive.
+    When ``<name>.parquet`` is a folder (a dataset of part files), the stream
+    watches that folder.  Otherwise it watches ``tables_dir`` and picks up
+    every file there whose name starts with the table's name
+    (``<name>.parquet``, ``<name>-0001.parquet``, ...), in arrival order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

@@ -9,7 +9,9 @@ from shoplens.streaming import detectors
 
 
 def _same(a, b):
-    assert sorted(a.collect()) == sorted(b.collect())
+    """Equal multisets of rows (compared inside Spark, nulls included)."""
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 @pytest.mark.parametrize("stream_job,batch_job", [
@@ -19,3 +21,31 @@ def _same(a, b):
 ], ids=["pairs", "bursts", "consecutive"])
 def test_login_streams_equal_batch(spark, odd_dir, stream_job, batch_job, tmp_path):
     _same(stream_job(spark, odd_dir, str(tmp_path / "run")), batch_job(spark, odd_dir))
+
+
+def test_click_cap_stream_equals_batch(spark, sf001, tmp_path):
+    root = str(tmp_path / "run")
+    _same(detectors.ad_click_cap_stream(spark, sf001, root), ads.capped_ad_clicks(spark, sf001))
+    from shoplens.streaming.runner import StreamFolder
+    _same(detectors.cap_warnings(spark, StreamFolder(root)), ads.ad_blacklist_warnings(spark, sf001))
+
+
+def test_click_cap_stream_warns_at_day_close(spark, tmp_path):
+    # Made-up clicks: one user clicks one ad 103 times within a local day.
+    rows = [(i, 7, 70, "north", None, 1_700_000_000 + i // 10) for i in range(103)]
+    spark.createDataFrame(rows, "seq long, user_id long, ad_id long, province string, city string, epoch_s long") \
+        .write.parquet(str(tmp_path / "ad_clicks.parquet"))
+    root = str(tmp_path / "run")
+    assert detectors.ad_click_cap_stream(spark, str(tmp_path), root).count() == 100
+    from shoplens.streaming.runner import StreamFolder
+    warnings = detectors.cap_warnings(spark, StreamFolder(root)).collect()
+    assert [(w.warn_seq, w.day_clicks) for w in warnings] == [(100, 103)]
+
+
+def test_province_stream_equals_batch(spark, sf001, tmp_path):
+    _same(detectors.province_ad_clicks_stream(spark, sf001, str(tmp_path / "run")),
+          ads.province_ad_clicks(spark, sf001))
+
+
+def test_channel_stream_equals_batch(spark, sf001, tmp_path):
+    _same(detectors.channel_counts_stream(spark, sf001, str(tmp_path / "run")), marketing.channel_counts(spark, sf001))

@@ -14,7 +14,9 @@ from shoplens.streaming.runner import StreamFolder, replay
 
 
 def _same(a, b):
-    assert sorted(a.collect()) == sorted(b.collect())
+    """Equal multisets of rows (compared inside Spark, nulls included)."""
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 @pytest.mark.parametrize("stream_job,batch_job", [
