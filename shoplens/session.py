@@ -45,13 +45,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the shared folder as the RDD checkpoint folder if needed.
-
-    ``DataFrame.checkpoint`` writes there; calling this makes sure it is set
-    from ``spark.checkpoint.dir`` before a job cuts its lineage.
-    """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")

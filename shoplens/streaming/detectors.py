@@ -20,9 +20,8 @@ from shoplens.streaming.runner import (
     END_EPOCH_S,
     END_FLAG,
     StreamFolder,
-    close_input,
     close_stream,
-    dropped_by_watermark,
+    replay,
     run_until_drained,
     source_with_end,
     stream_folder,
@@ -51,14 +50,7 @@ def _file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: lis
 
 
 def _replay(spark: SparkSession, folder: StreamFolder, tables: list[str], start) -> list[dict]:
-    reports = []
-    for query in start():
-        reports.extend(dropped_by_watermark(query))
-    for table in tables:
-        close_input(spark, folder, table)
-    for query in start():
-        reports.extend(dropped_by_watermark(query))
-    return reports
+    return replay(spark, folder, tables, start)
 
 
 def _attempts(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str) -> DataFrame:

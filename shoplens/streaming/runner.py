@@ -130,19 +130,26 @@ def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
     return report
 
 
+LATE_DROPS_SCHEMA = "query string, batch_id long, operator string, dropped long"
+
+
 def replay(spark: SparkSession, folder: StreamFolder, tables: list[str],
            start: Callable[[], list[StreamingQuery]]) -> list[dict]:
     """Drain the landed input, close it, and drain again; return late-drop reports.
 
     ``start`` starts the job's queries with an available-now trigger and
     waits for them; it is called once for the data and once after the
-    end-of-input rows have landed.
+    end-of-input rows have landed.  The rows each stateful operator dropped
+    behind the watermark, per micro-batch, are also appended to the run's
+    ``late_drops`` table.
     """
     reports = []
     for query in start():
-        reports.extend(dropped_by_watermark(query))
+        reports.extend({"query": query.name or str(query.id), **r} for r in dropped_by_watermark(query))
     for table in tables:
         close_input(spark, folder, table)
     for query in start():
-        reports.extend(dropped_by_watermark(query))
+        reports.extend({"query": query.name or str(query.id), **r} for r in dropped_by_watermark(query))
+    rows = [(r["query"], r["batch_id"], r["operator"], r["dropped"]) for r in reports]
+    spark.createDataFrame(rows, LATE_DROPS_SCHEMA).write.mode("append").parquet(folder.output("late_drops"))
     return reports

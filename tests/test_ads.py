@@ -14,6 +14,9 @@ CASES = [
     (ads.ad_blacklist_warnings, ads.AD_BLACKLIST_WARNINGS_SQL),
     (ads.ad_click_daily_counts, ads.AD_CLICK_DAILY_COUNTS_SQL),
     (ads.blacklist_daily_summary, ads.BLACKLIST_DAILY_SUMMARY_SQL),
+]
+# A click falls in 17,280 one-day windows, so these run on the smallest tables.
+SLIDING_CASES = [
     (ads.province_ad_clicks, ads.PROVINCE_AD_CLICKS_SQL),
     (ads.top_provinces, ads.TOP_PROVINCES_SQL),
 ]
@@ -24,6 +27,11 @@ def test_ads_match_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert assert_matches_sql(job(spark, odd_dir), odd_dir, sql) >= 0
 
 
+@pytest.mark.parametrize("job,sql", SLIDING_CASES, ids=[c[0].__name__ for c in SLIDING_CASES])
+def test_sliding_ads_match_sql(spark, sf001, job, sql):
+    assert assert_matches_sql(job(spark, sf001), sf001, sql) > 0
+
+
 CLICK_SCHEMA = "seq long, user_id long, ad_id long, province string, city string, epoch_s long"
 
 
