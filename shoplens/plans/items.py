@@ -123,6 +123,25 @@ def behavior_mix_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_conversion_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and clock hour: views, carts, favourites, buys and the view-to-buy ratio.
+
+    Behaviours are compared exactly (``'pv'``, ``'cart'``, ``'fav'``,
+    ``'buy'``); variants count in none of the columns.  The ratio is null for
+    an hour without views.
+    """
+    use_utc(spark)
+    actions = read_table(spark, tables_dir, "shop_actions")
+    counts = actions.groupBy(hour_start(F.col("epoch_s")).alias("window_start"), "item_id").agg(
+        F.count_if(F.col("behavior") == F.lit(VIEW)).alias("views"),
+        F.count_if(F.col("behavior") == F.lit("cart")).alias("carts"),
+        F.count_if(F.col("behavior") == F.lit("fav")).alias("favs"),
+        F.count_if(F.col("behavior") == F.lit("buy")).alias("buys"),
+    ).where("views + carts + favs + buys > 0")
+    ratio = F.when(F.col("views") > 0, F.round(F.col("buys") / F.col("views"), 6))
+    return counts.withColumn("buy_rate", ratio)
+
+
 # DuckDB statements stating each job's result over the raw tables, used by the
 # tests as an independent check.  A sliding window is expanded the direct way:
 # a row at second t is in the windows ending at (floor(t / slide) + i) * slide.
@@ -178,3 +197,14 @@ SELECT make_timestamp((epoch_s - (((epoch_s % 3600) + 3600) % 3600)) * 1000000)
        behavior, count(*)::BIGINT AS actions, count(DISTINCT user_id)::BIGINT AS users
 FROM shop_actions GROUP BY 1, 2
 """
+
+ITEM_CONVERSION_HOURLY_SQL = """
+WITH c AS (SELECT make_timestamp((epoch_s - (((epoch_s % 3600) + 3600) % 3600)) * 1000000) AS window_start, item_id,
+                  count(*) FILTER (WHERE behavior = 'pv')::BIGINT AS views,
+                  count(*) FILTER (WHERE behavior = 'cart')::BIGINT AS carts,
+                  count(*) FILTER (WHERE behavior = 'fav')::BIGINT AS favs,
+                  count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS buys
+           FROM shop_actions GROUP BY 1, 2)
+SELECT *, CASE WHEN views > 0 THEN round(buys / views, 6) END AS buy_rate
+FROM c WHERE views + carts + favs + buys > 0
+"""

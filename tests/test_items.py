@@ -25,3 +25,8 @@ def test_items_match_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_items_match_sql_at_small_scale(spark, sf001, job, sql):
     assert assert_matches_sql(job(spark, sf001), sf001, sql) > 0
+
+
+def test_item_conversion_matches_sql(spark, odd_dir):
+    assert assert_matches_sql(items.item_conversion_hourly(spark, odd_dir), odd_dir,
+                              items.ITEM_CONVERSION_HOURLY_SQL) > 0
