@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import duration_seconds, local_day, utc_offset_seconds
-from shoplens.plans.ads import CLICK_COLUMNS, CLICK_LIMIT, LOCAL_OFFSET
+from shoplens.plans.ads import CLICK_LIMIT, LOCAL_OFFSET
 from shoplens.plans.logins import PAIR_COLUMNS
 from shoplens.session import use_utc
 from shoplens.streaming.runner import (
@@ -21,8 +21,8 @@ from shoplens.streaming.runner import (
     END_FLAG,
     StreamFolder,
     close_stream,
+    file_sink,
     replay,
-    run_until_drained,
     source_with_end,
     stream_folder,
     with_end,
@@ -37,22 +37,6 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: list[str] | None = None):
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", folder.output(name))
-        .option("checkpointLocation", folder.checkpoint(name))
-        .outputMode("append")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return run_until_drained(writer)
-
-
-def _replay(spark: SparkSession, folder: StreamFolder, tables: list[str], start) -> list[dict]:
-    return replay(spark, folder, tables, start)
-
-
 def _attempts(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str) -> DataFrame:
     """Typed login attempts with a watermark; processors get epoch numbers, not timestamps."""
     src = source_with_end(spark, tables_dir, "login_events", folder)
@@ -88,14 +72,14 @@ def start_fail_pairs(spark: SparkSession, tables_dir: str, folder: StreamFolder,
     pairs = attempts.groupBy("user_id").transformWithStateInPandas(
         FailPairs(within_s), PAIR_OUT, "Append", "EventTime"
     )
-    return [_file_sink(_pair_rows(pairs, within_s), folder, "pairs")]
+    return [file_sink(_pair_rows(pairs, within_s), folder, "pairs")]
 
 
 def login_fail_pairs_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Close failed-login pairs from a stream with 3 s of allowed disorder."""
     use_utc(spark)
     folder = stream_folder(spark, "login_fail_pairs_stream", root)
-    _replay(spark, folder, ["login_events"], lambda: start_fail_pairs(spark, tables_dir, folder))
+    replay(spark, folder, ["login_events"], lambda: start_fail_pairs(spark, tables_dir, folder))
     return spark.read.parquet(folder.output("pairs")).select(*PAIR_COLUMNS)
 
 
@@ -115,14 +99,14 @@ def start_fail_bursts(spark: SparkSession, tables_dir: str, folder: StreamFolder
         F.format_string("user %d failed to log in %d times within %d seconds",
                         F.col("user_id"), F.col("fail_count"), F.lit(within_s)).alias("message"),
     )
-    return [_file_sink(rows, folder, "bursts")]
+    return [file_sink(rows, folder, "bursts")]
 
 
 def login_fail_bursts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Failed-login bursts from a stream, each emitted when its deadline passes."""
     use_utc(spark)
     folder = stream_folder(spark, "login_fail_bursts_stream", root)
-    _replay(spark, folder, ["login_events"], lambda: start_fail_bursts(spark, tables_dir, folder))
+    replay(spark, folder, ["login_events"], lambda: start_fail_bursts(spark, tables_dir, folder))
     return spark.read.parquet(folder.output("bursts")).select(
         "user_id", "first_fail_ts", "last_fail_ts", "fail_count", "message"
     )
@@ -136,14 +120,14 @@ def start_consecutive_fails(spark: SparkSession, tables_dir: str, folder: Stream
     hits = attempts.groupBy("user_id").transformWithStateInPandas(
         ArrivalFails(within_s, duration_seconds(idle)), PAIR_OUT, "Append", "EventTime"
     )
-    return [_file_sink(_pair_rows(hits, within_s), folder, "consecutive")]
+    return [file_sink(_pair_rows(hits, within_s), folder, "consecutive")]
 
 
 def consecutive_login_fails_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Arrival-order consecutive fails, alerted in the micro-batch they arrive in."""
     use_utc(spark)
     folder = stream_folder(spark, "consecutive_login_fails_stream", root)
-    _replay(spark, folder, ["login_events"], lambda: start_consecutive_fails(spark, tables_dir, folder))
+    replay(spark, folder, ["login_events"], lambda: start_consecutive_fails(spark, tables_dir, folder))
     return spark.read.parquet(folder.output("consecutive")).select(*PAIR_COLUMNS)
 
 
@@ -171,7 +155,7 @@ def start_click_cap(spark: SparkSession, tables_dir: str, folder: StreamFolder,
     capped = clicks.groupBy("user_id", "ad_id", "click_day").transformWithStateInPandas(
         ClickCap(limit, utc_offset_seconds(tz)), CAP_OUT, "Append", "EventTime"
     )
-    return [_file_sink(capped, folder, "clicks", ["kind"])]
+    return [file_sink(capped, folder, "clicks", ["kind"])]
 
 
 def _cap_outputs(spark: SparkSession, folder: StreamFolder) -> DataFrame:
@@ -182,7 +166,7 @@ def ad_click_cap_stream(spark: SparkSession, tables_dir: str, root: str | None =
     """Clicks passed by the streaming cap (warnings go to the ``kind=warn`` output)."""
     use_utc(spark)
     folder = stream_folder(spark, "ad_click_cap_stream", root)
-    _replay(spark, folder, ["ad_clicks"], lambda: start_click_cap(spark, tables_dir, folder))
+    replay(spark, folder, ["ad_clicks"], lambda: start_click_cap(spark, tables_dir, folder))
     passed = _cap_outputs(spark, folder).where(F.col("kind") == "pass")
     return passed.select(
         "seq", "user_id", "ad_id", "province", "city", F.timestamp_seconds("epoch_s").alias("ts"), "click_day"
@@ -232,14 +216,14 @@ def start_province_counts(spark: SparkSession, folder: StreamFolder, size_s: int
     ).withWatermark("ts", delay).drop("ts")
     counts = _sliding(events, [("province", "string")], size_s * 1000, slide_s * 1000)
     rows = counts.select("window_start", "window_end", "province", F.col("count").alias("click_count"))
-    return [_file_sink(rows, folder, "province_counts")]
+    return [file_sink(rows, folder, "province_counts")]
 
 
 def province_ad_clicks_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Capped clicks per province and sliding day, as two chained restartable streams."""
     use_utc(spark)
     folder = stream_folder(spark, "province_ad_clicks_stream", root)
-    _replay(spark, folder, ["ad_clicks"], lambda: start_click_cap(spark, tables_dir, folder))
+    replay(spark, folder, ["ad_clicks"], lambda: start_click_cap(spark, tables_dir, folder))
     for query in start_province_counts(spark, folder):
         query.awaitTermination()
     close_stream(spark, folder, "passed_clicks", PASSED_SCHEMA, {"kind": "pass", "epoch_s": END_EPOCH_S})
@@ -259,12 +243,12 @@ def start_channel_counts(spark: SparkSession, tables_dir: str, folder: StreamFol
     counts = _sliding(kept.withWatermark("ts", delay).drop("ts"), [("channel", "string"), ("behavior", "string")],
                       size_s * 1000, slide_s * 1000)
     rows = counts.select("window_start", "window_end", "channel", "behavior", F.col("count").alias("event_count"))
-    return [_file_sink(rows, folder, "channel_counts")]
+    return [file_sink(rows, folder, "channel_counts")]
 
 
 def channel_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Marketing counts per channel, behaviour and sliding day from a stream."""
     use_utc(spark)
     folder = stream_folder(spark, "channel_counts_stream", root)
-    _replay(spark, folder, ["marketing_events"], lambda: start_channel_counts(spark, tables_dir, folder))
+    replay(spark, folder, ["marketing_events"], lambda: start_channel_counts(spark, tables_dir, folder))
     return spark.read.parquet(folder.output("channel_counts"))

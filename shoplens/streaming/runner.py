@@ -110,6 +110,22 @@ def close_stream(spark: SparkSession, folder: StreamFolder, name: str, schema: s
     spark.createDataFrame([row], schema).write.mode("append").parquet(path)
 
 
+def file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: list[str] | None = None):
+    """Append a stream to the run's output ``name`` through the exactly-once file sink.
+
+    Runs until the available input is drained and returns the query.
+    """
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", folder.output(name))
+        .option("checkpointLocation", folder.checkpoint(name))
+        .outputMode("append")
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return run_until_drained(writer)
+
+
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now, then stop (resumable later)."""
     query = writer.trigger(availableNow=True).start()

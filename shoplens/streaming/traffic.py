@@ -20,6 +20,7 @@ from shoplens.sources.lines import parse_access_lines
 from shoplens.streaming.runner import (
     END_FLAG,
     StreamFolder,
+    file_sink,
     replay,
     run_until_drained,
     source_with_end,
@@ -43,18 +44,6 @@ def _views(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: st
     )
 
 
-def _file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: list[str] | None = None):
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", folder.output(name))
-        .option("checkpointLocation", folder.checkpoint(name))
-        .outputMode("append")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return run_until_drained(writer)
-
-
 def _batch_sink(df: DataFrame, folder: StreamFolder, name: str, transform, mode: str = "append"):
     """Transform each micro-batch with batch operations and write it idempotently.
 
@@ -89,7 +78,7 @@ def start_page_views(spark: SparkSession, tables_dir: str, folder: StreamFolder,
     closed = counts.where(F.col("pv_count") > 0).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "pv_count"
     )
-    return [_file_sink(closed, folder, "page_views")]
+    return [file_sink(closed, folder, "page_views")]
 
 
 def page_views_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -109,7 +98,7 @@ def start_unique_visitors(spark: SparkSession, tables_dir: str, folder: StreamFo
     closed = per_hour.where(F.col("uv_count") > 0).select(
         F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "uv_count"
     )
-    return [_file_sink(closed, folder, "unique_visitors")]
+    return [file_sink(closed, folder, "unique_visitors")]
 
 
 def unique_visitors_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -195,7 +184,7 @@ def start_top_urls(spark: SparkSession, tables_dir: str, folder: StreamFolder, n
     """Quarantine bad log lines and rank URLs per closed window, as two queries on one source."""
     judged = parse_access_lines(source_with_end(spark, tables_dir, "access_lines", folder).drop(END_FLAG))
     bad = judged.where(F.col("reason").isNotNull()).select("seq", "reason", "line")
-    quarantine = _file_sink(bad, folder, "access_quarantine")
+    quarantine = file_sink(bad, folder, "access_quarantine")
     requests = (
         judged.where(F.col("reason").isNull())
         .withColumn(END_FLAG, F.col("seq") == F.lit(-1))
