@@ -255,3 +255,35 @@ WITH a AS ({_ATTEMPTS_SQL}),
 SELECT ip, CAST(ts AS DATE) AS day, count(*)::BIGINT AS pairs, count(DISTINCT user_id)::BIGINT AS accounts
 FROM l WHERE f AND pf AND epoch_s - pe < 2 GROUP BY ip, CAST(ts AS DATE)
 """
+
+# The burst rule stated directly as a recursive walk over each user's
+# attempts in (time, arrival) order, one attempt per step.  State: the open
+# burst's first fail t0, last fail and count (t0 null when none is open).
+LOGIN_FAIL_BURSTS_SQL = f"""
+WITH RECURSIVE e AS (
+    SELECT user_id, epoch_s, f, row_number() OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS rn
+    FROM ({_ATTEMPTS_SQL})),
+walk(user_id, rn, t0, last_s, n, out_t0, out_last, out_n) AS (
+    SELECT DISTINCT user_id, 0::BIGINT, NULL::BIGINT, NULL::BIGINT, 0::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT
+    FROM e
+    UNION ALL
+    SELECT w.user_id, e.rn,
+           CASE WHEN w.t0 IS NULL OR e.epoch_s > w.t0 + 2 THEN (CASE WHEN e.f THEN e.epoch_s END)
+                ELSE (CASE WHEN e.f THEN w.t0 END) END,
+           CASE WHEN w.t0 IS NULL OR e.epoch_s > w.t0 + 2 THEN (CASE WHEN e.f THEN e.epoch_s END)
+                ELSE (CASE WHEN e.f THEN e.epoch_s END) END,
+           CASE WHEN w.t0 IS NULL OR e.epoch_s > w.t0 + 2 THEN (CASE WHEN e.f THEN 1 ELSE 0 END)
+                ELSE (CASE WHEN e.f THEN w.n + 1 ELSE 0 END) END,
+           CASE WHEN w.t0 IS NOT NULL AND e.epoch_s > w.t0 + 2 AND w.n > 2 THEN w.t0 END,
+           CASE WHEN w.t0 IS NOT NULL AND e.epoch_s > w.t0 + 2 AND w.n > 2 THEN w.last_s END,
+           CASE WHEN w.t0 IS NOT NULL AND e.epoch_s > w.t0 + 2 AND w.n > 2 THEN w.n END
+    FROM walk w JOIN e ON e.user_id = w.user_id AND e.rn = w.rn + 1),
+bursts AS (
+    SELECT user_id, out_t0 AS t0, out_last AS last_s, out_n AS n FROM walk WHERE out_t0 IS NOT NULL
+    UNION ALL
+    SELECT user_id, t0, last_s, n FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rn DESC) AS k FROM walk) WHERE k = 1 AND t0 IS NOT NULL AND n > 2)
+SELECT user_id, make_timestamp(t0 * 1000000) AS first_fail_ts, make_timestamp(last_s * 1000000) AS last_fail_ts,
+       n::BIGINT AS fail_count, printf('user %d failed to log in %d times within %d seconds', user_id, n, 2) AS message
+FROM bursts
+"""

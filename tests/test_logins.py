@@ -108,3 +108,7 @@ def test_detector_edges(spark, tmp_path):
     assert (4, 12, 13) in consecutive and (1, 1, 2) not in consecutive
     assert _bursts(spark, d) == burst_model([(s, u, k, e) for s, u, _, k, e in rows])
     assert _bursts(spark, d) == [(1, t, t + 2, 3), (5, t, t + 2, 3)]
+
+
+def test_bursts_match_recursive_sql(spark, odd_dir):
+    assert assert_matches_sql(logins.login_fail_bursts(spark, odd_dir), odd_dir, logins.LOGIN_FAIL_BURSTS_SQL) > 0
