@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not fall back to a folder
-    that only one machine can see.
+    When the session names none, a single-machine session (``local[...]``
+    master) gets a fresh scratch folder, registered as its checkpoint
+    folder; on a cluster this raises instead, since a folder only one
+    machine can see would break the job.
     """
     value = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not value:
@@ -34,6 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
