@@ -126,10 +126,26 @@ def file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: list
     return run_until_drained(writer)
 
 
+_TRIGGER: dict = {"availableNow": True}
+
+
+def set_trigger(**trigger) -> None:
+    """Choose how ``start_*`` functions run their queries.
+
+    The default, ``availableNow=True``, processes what has landed and stops
+    (backfills, scheduled runs, tests).  For a live deployment pass, for
+    example, ``processingTime="1 minute"``: queries are then started and
+    returned while they keep running.
+    """
+    global _TRIGGER
+    _TRIGGER = dict(trigger) or {"availableNow": True}
+
+
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, then stop (resumable later)."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Start a query with the chosen trigger; with ``availableNow``, wait until it is drained."""
+    query = writer.trigger(**_TRIGGER).start()
+    if _TRIGGER.get("availableNow"):
+        query.awaitTermination()
     return query
 
 
