@@ -233,9 +233,9 @@ def province_ad_clicks_stream(spark: SparkSession, tables_dir: str, root: str |
 
 
 def start_channel_counts(spark: SparkSession, tables_dir: str, folder: StreamFolder, size_s: int = 86_400,
-                         slide_s: int = 5, delay: str = "0 seconds"):
+                         slide_s: int = 5, delay: str = "0 seconds", max_files_per_trigger: int | None = None):
     use_rocksdb(spark)
-    src = source_with_end(spark, tables_dir, "marketing_events", folder)
+    src = source_with_end(spark, tables_dir, "marketing_events", folder, max_files_per_trigger)
     kept = src.where(
         (F.col("user_id").isNotNull() & F.col("epoch_ms").isNotNull()
          & ~F.col("behavior").eqNullSafe(F.lit("UNINSTALL"))) | F.col(END_FLAG)

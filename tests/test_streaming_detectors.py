@@ -49,3 +49,26 @@ def test_province_stream_equals_batch(spark, sf001, tmp_path):
 
 def test_channel_stream_equals_batch(spark, sf001, tmp_path):
     _same(detectors.channel_counts_stream(spark, sf001, str(tmp_path / "run")), marketing.channel_counts(spark, sf001))
+
+
+def test_channel_stream_over_several_micro_batches(spark, sf001, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from shoplens.streaming.runner import StreamFolder, replay
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Land the events as four files in event-time order: windows then close
+    # over several micro-batches, and no row is late.
+    table = pq.read_table(os.path.join(sf001, "marketing_events.parquet")).sort_by("epoch_ms")
+    step = (table.num_rows + 3) // 4
+    for i in range(4):
+        path = str(landing / f"marketing_events-{i:04d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    folder = StreamFolder(str(tmp_path / "run"))
+    replay(spark, folder, ["marketing_events"],
+           lambda: detectors.start_channel_counts(spark, str(landing), folder, max_files_per_trigger=1))
+    _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
