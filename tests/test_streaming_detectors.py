@@ -72,3 +72,28 @@ def test_channel_stream_over_several_micro_batches(spark, sf001, tmp_path):
     replay(spark, folder, ["marketing_events"],
            lambda: detectors.start_channel_counts(spark, str(landing), folder, max_files_per_trigger=1))
     _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
+
+
+def test_login_pairs_stream_restart_keeps_state(spark, odd_dir, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from shoplens.streaming.runner import StreamFolder, replay
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(os.path.join(odd_dir, "login_events.parquet")).sort_by([("epoch_s", "ascending"),
+                                                                                   ("seq", "ascending")])
+    half = table.num_rows // 2
+    folder = StreamFolder(str(tmp_path / "run"))
+    # The first run sees the earlier half; the restarted run resumes from the
+    # checkpoint with the buffered rows and last attempts held in state.
+    pq.write_table(table.slice(0, half), str(landing / "login_events-0000.parquet"))
+    for query in detectors.start_fail_pairs(spark, str(landing), folder):
+        assert query.exception() is None
+    pq.write_table(table.slice(half), str(landing / "login_events-0001.parquet"))
+    os.utime(str(landing / "login_events-0001.parquet"), None)
+    replay(spark, folder, ["login_events"], lambda: detectors.start_fail_pairs(spark, str(landing), folder))
+    got = spark.read.parquet(folder.output("pairs")).select(*logins.PAIR_COLUMNS)
+    _same(got, logins.login_fail_pairs(spark, odd_dir))
