@@ -97,3 +97,25 @@ def test_login_pairs_stream_restart_keeps_state(spark, odd_dir, tmp_path):
     replay(spark, folder, ["login_events"], lambda: detectors.start_fail_pairs(spark, str(landing), folder))
     got = spark.read.parquet(folder.output("pairs")).select(*logins.PAIR_COLUMNS)
     _same(got, logins.login_fail_pairs(spark, odd_dir))
+
+
+def test_channel_stream_restart_keeps_buckets(spark, sf001, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from shoplens.streaming.runner import StreamFolder, replay
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(os.path.join(sf001, "marketing_events.parquet")).sort_by("epoch_ms")
+    half = table.num_rows // 2
+    folder = StreamFolder(str(tmp_path / "run"))
+    # Windows half emitted before the stop must continue from the stored buckets.
+    pq.write_table(table.slice(0, half), str(landing / "marketing_events-0000.parquet"))
+    for query in detectors.start_channel_counts(spark, str(landing), folder):
+        assert query.exception() is None
+    pq.write_table(table.slice(half), str(landing / "marketing_events-0001.parquet"))
+    replay(spark, folder, ["marketing_events"],
+           lambda: detectors.start_channel_counts(spark, str(landing), folder))
+    _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
