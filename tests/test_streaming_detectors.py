@@ -119,3 +119,29 @@ def test_channel_stream_restart_keeps_buckets(spark, sf001, tmp_path):
     replay(spark, folder, ["marketing_events"],
            lambda: detectors.start_channel_counts(spark, str(landing), folder))
     _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
+
+
+def test_click_cap_restart_keeps_day_counters(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from shoplens.streaming.runner import StreamFolder, replay
+
+    # Made-up clicks: one user clicks one ad 150 times, split over two landings.
+    rows = [(i, 9, 90, "west", "c", 1_700_000_000 + i) for i in range(150)]
+    names = ["seq", "user_id", "ad_id", "province", "city", "epoch_s"]
+    table = pa.table({n: [r[k] for r in rows] for k, n in enumerate(names)})
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    folder = StreamFolder(str(tmp_path / "run"))
+    pq.write_table(table.slice(0, 70), str(landing / "ad_clicks-0000.parquet"))
+    for query in detectors.start_click_cap(spark, str(landing), folder):
+        assert query.exception() is None
+    pq.write_table(table.slice(70), str(landing / "ad_clicks-0001.parquet"))
+    replay(spark, folder, ["ad_clicks"], lambda: detectors.start_click_cap(spark, str(landing), folder))
+    out = spark.read.parquet(folder.output("clicks"))
+    assert out.where("kind = 'pass'").count() == 100
+    assert [(r.seq, r.day_clicks) for r in out.where("kind = 'warn'").collect()] == [(100, 150)]
+    assert os.path.isdir(folder.output("clicks") + "/kind=warn")
