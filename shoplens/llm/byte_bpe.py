@@ -14,10 +14,10 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import text as T
@@ -26,10 +26,10 @@ from shoplens.llm import text as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 16_384
 WINDOW = 32
-_ENCODINGS: dict = {}
 SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
+@lru_cache(maxsize=2)
 def load_encoding(data: bytes):
     """An encoding without special tokens from the bytes of a rank file."""
     import tiktoken
@@ -38,13 +38,6 @@ def load_encoding(data: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def shipped_encoding(data: Broadcast):
-    """The encoding of a shipped rank file, built once in each worker."""
-    if data.id not in _ENCODINGS:
-        _ENCODINGS[data.id] = load_encoding(data.value)
-    return _ENCODINGS[data.id]
-
-
 def is_border(text: str, at: int) -> bool:
     """Whether a match of the split pattern always ends before ``text[at]``.
 
@@ -112,7 +105,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     data = T.ship_file(docs.sparkSession, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = shipped_encoding(data)
+        encoding = load_encoding(data.value)
         for batch in T.slices(batches):
             ids = [encode(encoding, x or "").astype(np.int32) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -125,7 +118,7 @@ def digest_encodings(encoded: DataFrame, ranks: str, keep_ids: bool = False) ->
     data = T.ship_file(encoded.sparkSession, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = shipped_encoding(data)
+        encoding = load_encoding(data.value)
         for batch in batches:
             column = batch.column("ids")
             flat, offsets = column.flatten().to_numpy().astype("<u4"), column.offsets.to_numpy()
