@@ -56,8 +56,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
 
 
 def large_text(texts: pa.Array) -> pa.Array:
-    """Texts as large strings, null read as empty."""
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    """Texts as large strings, null read as empty.
+
+    The copy starts at the beginning of its own buffers: some Arrow string
+    functions give broken offsets for the later part of a cut batch.
+    """
+    filled = pc.fill_null(texts.cast(pa.large_string()), "")
+    return pa.concat_arrays([filled, filled.slice(0, 0)])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
