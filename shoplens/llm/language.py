@@ -167,7 +167,9 @@ def training_rows(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> pa.Table:
     """At most ``most`` documents to learn from, spread evenly by a hash of their id."""
     known = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
     known = known.where(~T.in_held_out_third(F.col("doc_id")) & (F.length("text") <= TRAINING_CHARS))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text", "lang").toArrow()
+    # Only ids go through the ordering; the texts follow for the chosen few.
+    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return known.join(F.broadcast(chosen), "doc_id").select("text", "lang").toArrow()
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

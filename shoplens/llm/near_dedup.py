@@ -8,11 +8,11 @@ chance of 0.9993.
 
 Only one document stands for all with the same set of shingles.  Inside a
 table, documents aren't compared pairwise.  Each is held against the table's
-hub, the one that shares most entries with others.  Those that aren't linked
-to their hub's component then meet one other document in each of their tables,
-and only what still lies in different components is compared pair by pair.  So
-no link between two components is lost.  Every link is confirmed on the full
-sets.
+hub, the one that shares most entries with others; of several hubs it keeps the
+one it meets most often.  Those that aren't linked then meet one other document in each of
+their tables in the same way, and only what still lies in different components
+is compared pair by pair.  So no link between two components is lost.  Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from shoplens.session import run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
-SIDE, ROWS = 12, 3
+SIDE, ROWS = 20, 5
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 2 * SIDE * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,7 +52,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[None, i : i + 4096] * _FACTORS[:, None]).min(1))
     entries = T.window_hashes(least, ROWS)[::ROWS]
-    return T.mix(entries + np.arange(2 * SIDE, dtype=np.uint64))
+    return T.mix(entries + np.arange(2 * SIDE, dtype=np.uint64)).astype(np.int64)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -62,13 +62,19 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         for batch in T.slices(batches):
             sets = shingle_sets(batch.column("text"), words)
             same = [np.array([T.mix(s).sum(), T.mix(~s).sum()], np.uint64).astype(np.int64) for s in sets]
-            entries = [signature(s).astype(np.int64) if len(s) else [] for s in sets]
+            signed = [signature(s) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), *(pa.array([x[k] for x in same], pa.int64()) for k in (0, 1)), pa.array(entries, pa.list_(pa.int64()))],
+                [
+                    batch.column("doc_id").cast(pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    *(pa.array([x[k] for x in same], pa.int64()) for k in (0, 1)),
+                    pa.array(signed, pa.list_(pa.int64())),
+                ],
                 ["doc_id", "n_shingles", "same_a", "same_b", "entries"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, same_a bigint, same_b bigint, entries array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, same_a bigint, same_b bigint, entries array<bigint>"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -87,33 +93,31 @@ def _may_link(n: str, m: str, similarity: int) -> Column:
     return 100 * F.least(n, m) >= similarity * F.greatest(n, m)
 
 
-def shared_tables(ones: DataFrame) -> DataFrame:
-    """A row for each document and hash table in which it may meet another.
-
-    An entry that no other document has can't be part of a shared key, so most
-    documents drop out before any key is made.
-    """
+def shared_entries(ones: DataFrame) -> DataFrame:
+    """Each document's entries that others have too; most documents have none and drop out."""
     entries = ones.select("id", F.posexplode("entries").alias("place", "entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("often")).where("often > 1")
     left = F.col("place") < SIDE
     alive = entries.join(shared, "entry").groupBy("id").agg(
         F.sum("often").alias("degree"), F.collect_set(F.when(left, F.col("entry"))).alias("lefts"), F.collect_set(F.when(~left, F.col("entry"))).alias("rights")
     )
-    sized = alive.join(ones.select("id", "n"), "id")
-    return sized.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights")).withColumn("table", F.xxhash64("left", "right"))
+    return alive.where((F.size("lefts") > 0) & (F.size("rights") > 0)).join(ones.select("id", "n"), "id")
+
+
+def shared_tables(entries: DataFrame) -> DataFrame:
+    """A row for each document and hash table in which it meets another."""
+    keys = entries.select("id", "n", "degree", "rights", F.explode("lefts").alias("left"))
+    keys = keys.select("id", "n", "degree", "left", F.explode("rights").alias("right")).select("id", "n", "degree", F.xxhash64("left", "right").alias("table"))
+    return keys.join(keys.groupBy("table").count().where("count > 1").select("table"), "table")
 
 
 class Linker:
     """Confirms links on full sets and keeps each document's component up to date."""
 
-    def __init__(self, docs: DataFrame, words: int, similarity: int, path: str) -> None:
-        self.docs, self.words, self.similarity, self.path, self.turn = docs, words, similarity, path, 0
+    def __init__(self, sets: DataFrame, similarity: int, path: str) -> None:
+        self.sets, self.similarity, self.path, self.turn = sets, similarity, path, 0
         self.known: DataFrame | None = None
 
-    def _kept(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{self.path}/{name}{self.turn}")
-        return rows.sparkSession.read.parquet(f"{self.path}/{name}{self.turn}")
-
     def with_component(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the component of their column id."""
         if self.known is None:
@@ -123,13 +127,8 @@ class Linker:
     def link(self, pairs: DataFrame) -> None:
         """Confirm the distinct ``pairs`` (a, b) and merge the components of those that are similar."""
         self.turn += 1
-        pairs = self._kept(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            return
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = self._kept(full_sets(self.docs.join(ids, "doc_id", "left_semi"), self.words), "sets")
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("own")), "a")
-        both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
+        both = pairs.join(self.sets.select(F.col("id").alias("a"), F.col("shingles").alias("own")), "a")
+        both = both.join(self.sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
         common = F.size(F.array_intersect("own", "other"))
         links = both.where(100 * common >= self.similarity * (F.size("own") + F.size("other") - common)).select("a", "b")
         if self.known is not None:
@@ -154,24 +153,31 @@ def find_components(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     ones.write.parquet(f"{path}/ones")
     ones = spark.read.parquet(f"{path}/ones")
     signed = some.join(ones.select(F.col("id").alias("doc_id"), "same_a", "same_b"), ["doc_id", "same_a", "same_b"])
-    shared_tables(signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "entries")).write.parquet(f"{path}/tables")
+    shared_entries(signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "entries")).write.parquet(f"{path}/entries")
+    entries = spark.read.parquet(f"{path}/entries")
+    shared_tables(entries).write.parquet(f"{path}/tables")
     tables = spark.read.parquet(f"{path}/tables")
+    meeting = tables.select(F.col("id").alias("doc_id")).distinct()
+    full_sets(docs.join(meeting, "doc_id", "left_semi"), words).write.parquet(f"{path}/sets")
 
-    linker = Linker(docs.where("doc_id is not null"), words, similarity, path)
+    linker = Linker(spark.read.parquet(f"{path}/sets"), similarity, path)
     for rank in (F.struct("degree", -F.col("id")), F.xxhash64("table", "id")):
-        placed = linker.with_component(tables.select("id", "n", "degree", "table"))
+        placed = linker.with_component(tables)
         hubs = placed.groupBy("table").agg(F.max_by(F.struct("id", "n", "component"), rank).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        apart = placed.join(hubs.where("low < high"), "table").where("component <> hub.component")
-        linker.link(apart.where(_may_link("n", "hub.n", similarity)).select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
+        apart = placed.join(hubs.where("low < high"), "table").where("component <> hub.component").where(_may_link("n", "hub.n", similarity))
+        met = apart.groupBy("id", F.col("hub.id").alias("hub")).agg(F.count("*").alias("often"))
+        linker.link(met.groupBy(F.col("id").alias("a")).agg(F.max_by("hub", F.struct("often", "hub")).alias("b")))
 
-    placed = linker.with_component(tables.select("id", "n", "lefts", "rights", "left", "right", "table"))
+    placed = linker.with_component(tables)
     mixed = placed.groupBy("table").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("table")
-    rest = placed.join(mixed, "table")
+    rest = placed.join(mixed, "table").select("id", "n", "component", "table").join(entries.select("id", "lefts", "rights"), "id")
     a, b = rest.alias("a"), rest.alias("b")
-    # A pair that shares several tables is compared in the first of them only.
-    first = (F.array_min(F.array_intersect("a.lefts", "b.lefts")) == F.col("a.left")) & (F.array_min(F.array_intersect("a.rights", "b.rights")) == F.col("a.right"))
+    # A pair that shares several tables is compared in the one of its smallest common entries only.
+    common = [F.array_min(F.array_intersect(f"a.{x}", f"b.{x}")) for x in ("lefts", "rights")]
+    first = F.xxhash64(*common) == F.col("a.table")
     apart = (F.col("a.table") == F.col("b.table")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "b.n", similarity)
-    linker.link(a.join(b, apart & first).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    pairs = a.join(b, apart & first)
+    linker.link(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
     named = linker.with_component(ones).select("same_a", "same_b", "component")
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
