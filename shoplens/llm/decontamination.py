@@ -116,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return judged.select(
         "f.doc_id", "f.item_id", (F.col("found") / F.col("windows")).alias("share"),
         F.coalesce("consistent", F.lit(1.0)).alias("consistent"), F.coalesce("changed", F.lit(False)).alias("changed"),
-    ).where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
+    ).where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def _terms(text: Column, span: Column, spans: Column) -> Column:
     value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
     placed = F.transform(whole, lambda w: F.struct(
         F.xxhash64(span["kind"], value).alias("value"), F.xxhash64(F.lower(w["value"])).alias("term"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
-    ))
+    ))
     return F.filter(placed, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
 
 

@@ -71,7 +71,7 @@ def _order_tests(token: Column, alphabet: Column) -> Column:
         return F.struct(
             v.alias("last"), (a["runs"] + turn).alias("runs"), (a["high"] + (v > 0).cast("double")).alias("high"), (a["sum"] + v).alias("sum"),
             (a["square"] + v * v).alias("square"), (a["lag"] + F.coalesce(a["last"], F.lit(0.0)) * v).alias("lag"),
-        )
+        )
 
     def finish(a: Column) -> Column:
         high, low = a["high"], n - a["high"]

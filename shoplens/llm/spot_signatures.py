@@ -103,4 +103,4 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signed.select(
         "doc_id", "n_chars", "edited_sha256", render(F.col("text")).alias("fingerprint"), render(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"),
-    )
+    )
