@@ -32,6 +32,9 @@ from shoplens.session import run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 SIDE, ROWS = 20, 5
+#: Entries that a pair must share before it is compared on full sets outside of the hubs.  A pair of
+#: similarity 0.8 shares 13 of the 40 on average, and fewer than this once in 5,000 times.
+LEAST_COMMON = 4
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 2 * SIDE * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -173,8 +176,8 @@ def find_components(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     rest = placed.join(mixed, "table").select("id", "n", "component", "table").join(entries.select("id", "lefts", "rights"), "id")
     a, b = rest.alias("a"), rest.alias("b")
     # A pair that shares several tables is compared in the one of its smallest common entries only.
-    common = [F.array_min(F.array_intersect(f"a.{x}", f"b.{x}")) for x in ("lefts", "rights")]
-    first = F.xxhash64(*common) == F.col("a.table")
+    common = [F.array_intersect(f"a.{x}", f"b.{x}") for x in ("lefts", "rights")]
+    first = (F.size(common[0]) + F.size(common[1]) >= LEAST_COMMON) & (F.xxhash64(*(F.array_min(x) for x in common)) == F.col("a.table"))
     apart = (F.col("a.table") == F.col("b.table")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "b.n", similarity)
     pairs = a.join(b, apart & first)
     linker.link(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
