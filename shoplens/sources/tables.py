@@ -18,6 +18,7 @@ SCHEMAS = {
     "marketing_events": "user_id string, behavior string, channel string, epoch_ms bigint",
     "ad_clicks": "seq bigint, user_id bigint, ad_id bigint, province string, city string, epoch_s bigint",
     "login_events": "seq bigint, user_id bigint, ip string, event_type string, epoch_s bigint",
+    "gateway_logins": "seq bigint, user_id bigint, ip string, event_type string, epoch_s bigint",
     "order_events": "seq bigint, order_id bigint, event_type string, tx_id string, epoch_s bigint",
     "receipts": "tx_id string, pay_channel string, epoch_s bigint",
 }

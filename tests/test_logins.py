@@ -76,15 +76,16 @@ def _write(spark, tmp_path, rows):
 
 
 def test_three_detectors_disagree_on_out_of_order_success(spark, tmp_path):
-    t = 1_558_430_842
-    rows = [(1, 1035, "10.0.0.1", "fail", t), (2, 1035, "10.0.0.1", "success", t + 3),
-            (3, 1035, "10.0.0.2", "fail", t + 1), (4, 1035, "10.0.0.2", "fail", t + 2)]
+    # A success that arrives in the middle of four fails belongs after all of them by event time.
+    t = 1_700_000_000
+    rows = [(1, 5, None, "fail", t), (2, 5, None, "fail", t + 1), (3, 5, None, "success", t + 9),
+            (4, 5, None, "fail", t + 1), (5, 5, None, "fail", t + 2)]
     d = _write(spark, tmp_path, rows)
     pairs = sorted((r.first_seq, r.last_seq) for r in logins.login_fail_pairs(spark, d).collect())
     consecutive = sorted((r.first_seq, r.last_seq) for r in logins.consecutive_login_fails(spark, d).collect())
-    assert pairs == [(1, 3), (3, 4)]
-    assert consecutive == [(3, 4)]
-    assert _bursts(spark, d) == [(1035, t, t + 2, 3)]
+    assert pairs == [(1, 2), (2, 4), (4, 5)]
+    assert consecutive == [(1, 2), (4, 5)]
+    assert _bursts(spark, d) == [(5, t, t + 2, 4)]
 
 
 def test_detector_edges(spark, tmp_path):
