@@ -11,7 +11,7 @@ table, documents aren't compared pairwise.  Each is held against the table's
 hub, the one that shares most entries with others; of several hubs it keeps the
 one it meets most often.  Those that aren't linked then meet one other document in each of
 their tables in the same way, and only what still lies in different components
-is compared pair by pair.  So no link between two components is lost.  Every
+is compared pair by pair.  A link between two components is missed only by the chances given here.  Every
 link is confirmed on the full sets.
 """
 
