@@ -10,9 +10,12 @@ Only one document stands for all with the same set of shingles.  Inside a
 table, documents aren't compared pairwise.  Each is held against the table's
 hub, the one that shares most entries with others; of several hubs it keeps the
 one it meets most often.  Those that aren't linked then meet one other document in each of
-their tables in the same way, and only what still lies in different components
-is compared pair by pair.  A link between two components is missed only by the chances given here.  Every
-link is confirmed on the full sets.
+their tables in the same way.  What still shares a table with another component
+is compared where two documents also share one of their rarest shingles, as all
+similar ones must.  A very common passage is in many texts but among the rarest
+shingles of few, so it doesn't bring all its texts together.  A link between two
+components is missed only by the chance given here.  Every link is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -32,9 +35,6 @@ from shoplens.session import run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 SIDE, ROWS = 20, 5
-#: Entries that a pair must share before it is compared on full sets outside of the hubs.  A pair of
-#: similarity 0.8 shares 13 of the 40 on average, and fewer than this once in 5,000 times.
-LEAST_COMMON = 4
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 2 * SIDE * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,8 +52,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The two collections of entries, one after the other."""
     least = np.full(len(_FACTORS), ~np.uint64(0))
-    for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, (shingles[None, i : i + 4096] * _FACTORS[:, None]).min(1))
+    for i in range(0, len(shingles), 512):  # small enough for the processor's cache
+        least = np.minimum(least, (shingles[None, i : i + 512] * _FACTORS[:, None]).min(1))
     entries = T.window_hashes(least, ROWS)[::ROWS]
     return T.mix(entries + np.arange(2 * SIDE, dtype=np.uint64)).astype(np.int64)
 
@@ -114,6 +114,28 @@ def shared_tables(entries: DataFrame) -> DataFrame:
     return keys.join(keys.groupBy("table").count().where("count > 1").select("table"), "table")
 
 
+def rare_meetings(sets: DataFrame, similarity: int) -> DataFrame:
+    """Distinct pairs (a, b) of different components that can be similar enough by their rarest shingles.
+
+    With each set in the order of how many sets hold a shingle, two similar
+    sets meet within the first few places, and what follows the first meeting
+    must be long enough for the intersection.  Shingles of one set only come first and
+    are counted, not kept.
+    """
+    sized = sets.select("id", "component", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("own"), "shingles")
+    words = sized.select("id", "component", "n", "own", F.explode("shingles").alias("shingle"))
+    often = words.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    ranked = words.join(often, "shingle").groupBy("id", "component", "n", "own").agg(F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("ranked"))
+    ranked = ranked.withColumn("alone", F.col("n") - F.size("ranked"))
+    places = F.floor((100 - similarity) * F.col("n") / 100).cast("int") + 1 - F.col("alone")
+    first = ranked.where(places > 0).select("id", "component", "n", "alone", F.posexplode(F.slice("ranked", F.lit(1), places)).alias("place", "word"))
+    first = first.select("id", "component", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left"), F.col("word.shingle").alias("shingle"))
+    a, b = first.alias("a"), first.alias("b")
+    enough = (100 + similarity) * F.least("a.left", "b.left") >= similarity * (F.col("a.n") + F.col("b.n"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & enough)
+    return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 class Linker:
     """Confirms links on full sets and keeps each document's component up to date."""
 
@@ -173,14 +195,8 @@ def find_components(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
 
     placed = linker.with_component(tables)
     mixed = placed.groupBy("table").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("table")
-    rest = placed.join(mixed, "table").select("id", "n", "component", "table").join(entries.select("id", "lefts", "rights"), "id")
-    a, b = rest.alias("a"), rest.alias("b")
-    # A pair that shares several tables is compared in the one of its smallest common entries only.
-    common = [F.array_intersect(f"a.{x}", f"b.{x}") for x in ("lefts", "rights")]
-    first = (F.size(common[0]) + F.size(common[1]) >= LEAST_COMMON) & (F.xxhash64(*(F.array_min(x) for x in common)) == F.col("a.table"))
-    apart = (F.col("a.table") == F.col("b.table")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.n", "b.n", similarity)
-    pairs = a.join(b, apart & first)
-    linker.link(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    rest = placed.join(mixed, "table").select("id", "component").distinct()
+    linker.link(rare_meetings(linker.sets.join(rest, "id"), similarity))
 
     named = linker.with_component(ones).select("same_a", "same_b", "component")
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
