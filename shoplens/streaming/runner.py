@@ -174,7 +174,16 @@ def replay(spark: SparkSession, folder: StreamFolder, tables: list[str],
     end-of-input rows have landed.  The rows each stateful operator dropped
     behind the watermark, per micro-batch, are also appended to the run's
     ``late_drops`` table.
+
+    A run folder whose input was closed takes no more data: every new row
+    would be behind the watermark.  Replaying into it raises an error.
     """
+    for table in tables:
+        if not spark.read.schema(SCHEMAS[table]).parquet(_ensure_control(spark, folder, table)).isEmpty():
+            raise ValueError(
+                f"the input {table} of the run folder {folder.root} was closed by an earlier replay, "
+                "so new rows would all be dropped as late; use a new run folder"
+            )
     reports = []
     for query in start():
         reports.extend({"query": query.name or str(query.id), **r} for r in dropped_by_watermark(query))
