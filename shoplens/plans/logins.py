@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import SECONDS_PER_DAY, floor_div, local_day
@@ -36,6 +36,7 @@ FAIL = "fail"
 WITHIN_S = 2
 MAX_FAILS = 2
 SEQ_BLOCK = 1 << 20
+PAIR_CHUNK_S = 600
 PAIR_COLUMNS = ["user_id", "first_seq", "last_seq", "first_fail_ts", "last_fail_ts", "message"]
 
 
@@ -59,24 +60,28 @@ def _pair_message(within_s: int) -> F.Column:
     )
 
 
-def fail_pairs(attempts: DataFrame, within_s: int = WITHIN_S, chunk_s: int = SECONDS_PER_DAY) -> DataFrame:
+def fail_pairs(attempts: DataFrame, within_s: int = WITHIN_S, chunk_s: int = PAIR_CHUNK_S) -> DataFrame:
     """Neighbouring fails in event-time order, less than ``within_s`` apart.
 
-    Keeps ``ip`` of the later fail for attribution.
+    Attempts are compared within short chunks of time, so an attacked account
+    is spread over many tasks.  The last ``within_s`` of each chunk are also
+    put at the head of the next one, which then sees every neighbour that is
+    near enough.  Keeps ``ip`` of the later fail for attribution.
     """
-    nb = neighbours(
-        attempts.select("user_id", "seq", "epoch_s", "ts", "ip", "is_fail"),
-        ["user_id"], ["epoch_s", "seq"], floor_div(F.col("epoch_s"), chunk_s),
-        ["seq", "ts", "epoch_s", "is_fail"],
-    )
-    pairs = nb.where(
-        F.col("is_fail") & F.col("prev_is_fail") & (F.col("epoch_s") - F.col("prev_epoch_s") < F.lit(within_s))
+    own = floor_div(F.col("epoch_s"), chunk_s)
+    chunks = F.sequence(own, floor_div(F.col("epoch_s") + F.lit(within_s), chunk_s))
+    rows = attempts.select("user_id", "seq", "epoch_s", "ts", "ip", "is_fail", own.alias("own"), F.explode(chunks).alias("chunk"))
+    order = Window.partitionBy("user_id", "chunk").orderBy("epoch_s", "seq")
+    paired = rows.withColumn("prev", F.lag(F.struct("seq", "ts", "epoch_s", "is_fail")).over(order))
+    pairs = paired.where(
+        (F.col("chunk") == F.col("own")) & F.col("is_fail") & F.col("prev.is_fail")
+        & (F.col("epoch_s") - F.col("prev.epoch_s") < F.lit(within_s))
     )
     return pairs.select(
         "user_id",
-        F.col("prev_seq").alias("first_seq"),
+        F.col("prev.seq").alias("first_seq"),
         F.col("seq").alias("last_seq"),
-        F.col("prev_ts").alias("first_fail_ts"),
+        F.col("prev.ts").alias("first_fail_ts"),
         F.col("ts").alias("last_fail_ts"),
         "ip",
     ).withColumn("message", _pair_message(within_s))

@@ -58,3 +58,13 @@ def test_cap_limits_groups_before_the_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("job", [orders.paid_orders, orders.timed_out_orders, logins.login_fail_pairs], ids=lambda j: j.__name__)
+def test_rows_are_shuffled_once(spark, sf001, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
