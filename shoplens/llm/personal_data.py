@@ -1,11 +1,11 @@
 """Find personal data in texts, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Removing those alone may not help: a rare name that stands next to the same
-phone number again and again still reveals it.  So counts over the whole
-corpus estimate how surely each nearby term points to the protected value.  A
-term that reveals more than ``MOST_REVEALED`` is removed, or generalised to
-``TERM_MARK``, wherever it stands beside that value.
+Removing those alone may not help: a rare name that stands next to a phone
+number still reveals it, even if it does so only once.  So counts over the
+whole corpus tell how much each nearby term says about the protected value.  A
+term that gives more than ``MOST_REVEALED`` of the value's information is
+removed, or generalised to ``TERM_MARK``, wherever it stands beside that value.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: A term is a word of four letters or more, within so many characters of a protected value.
-TERM = r"\p{L}{4,}+"
+#: A term is a word of any length, within so many characters of a protected value.
+TERM = r"\p{L}[\p{L}\p{M}]*+"
 REACH = 60
-#: Documents in which a term must stand beside a value before the estimate counts.
-LEAST_DOCUMENTS = 3
-#: Highest accepted estimate of the chance that a document with the term holds the value.
+#: Highest accepted share of a value's information (in bits) that a term may give.
 MOST_REVEALED = 0.5
+#: Documents without any link between term and value that are added to the counts of each term.
+SMOOTHING = 1.0
 MARKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 TERM_MARK = "[TERM]"
 
@@ -52,6 +52,11 @@ def _values(text: Column, kind: str) -> Column:
     return F.filter(S.find_all(text, KINDS[kind]), lambda m: _valid(kind, m["value"]))
 
 
+def _value(text: Column, span: Column) -> Column:
+    """Hash of a span's kind and text."""
+    return F.xxhash64(span["kind"], F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+
+
 def _terms(text: Column, span: Column, spans: Column) -> Column:
     """Terms beside one span: its value's hash, the term's hash and the term's place."""
     first = F.greatest(span["start"] - REACH, F.lit(0))
@@ -59,34 +64,44 @@ def _terms(text: Column, span: Column, spans: Column) -> Column:
     words = S.find_all(F.substring(text, first + 1, last - first), TERM)
     # A word that the reach cuts through isn't whole.
     whole = F.filter(words, lambda w: ((w["start"] > 0) | (first == 0)) & ((w["end"] < last - first) | (last == F.length(text))))
-    value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
     placed = F.transform(whole, lambda w: F.struct(
-        F.xxhash64(span["kind"], value).alias("value"), F.xxhash64(F.lower(w["value"])).alias("term"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
+        _value(text, span).alias("value"), F.xxhash64(F.lower(w["value"])).alias("term"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
     ))
     return F.filter(placed, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
 
 
 def find_values(docs: DataFrame) -> DataFrame:
-    """Columns doc_id, ``base`` (spans by kind, then place) and ``near`` (terms beside them)."""
+    """Columns doc_id, ``base`` (spans by kind, then place), ``values`` (their hashes) and ``near`` (terms beside them)."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text"), *(_values(text, kind).alias(kind) for kind in KINDS))
     base = F.concat(*(S.of_kind(F.col(kind), kind, k) for k, kind in enumerate(KINDS)))
     found = found.select("doc_id", "text", base.alias("base"))
     near = F.when(F.size("base") > 0, F.flatten(F.transform("base", lambda s: _terms(F.col("text"), s, F.col("base")))))
-    return found.select("doc_id", "base", near.alias("near"))
+    values = F.transform("base", lambda s: _value(F.col("text"), s))
+    return found.select("doc_id", "base", values.alias("values"), near.alias("near"))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, path: str) -> DataFrame:
-    """Pairs of value and term where the term gives the value away, from counts over all documents."""
-    pairs = found.select("row", F.explode("near").alias("near")).select("row", "near.value", "near.term").distinct()
-    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
-    # Written first, so that Spark knows its size and sends a small list to the texts instead of shuffling their words.
-    pairs.write.parquet(path)
-    pairs = docs.sparkSession.read.parquet(path)
+    """Pairs of value and term where the term gives the value away, from counts over all documents.
+
+    A value in a share p of all documents holds -log2(p) bits.  A term that
+    raises its chance from p to q gives log2(q / p) of them.
+    """
+    spark = docs.sparkSession
+    near = found.select("row", F.explode("near").alias("near")).select("row", "near.value", "near.term").distinct()
+    near.groupBy("value", "term").agg(F.count("*").alias("together")).write.parquet(f"{path}/together")
+    values = found.select("row", F.explode("values").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holding"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     words = docs.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term"))
-    often = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    return pairs.join(often, "term").where(F.col("together") > MOST_REVEALED * F.col("documents")).select("value", "term")
+    # Both are written first, so that Spark knows their size and sends small lists to the other side of a join.
+    together = spark.read.parquet(f"{path}/together")
+    often = words.groupBy("term").agg(F.count("*").alias("documents"))
+    often.join(together.select("term").distinct(), "term", "left_semi").write.parquet(f"{path}/often")
+    total = F.lit(float(found.count()))
+    share = F.col("holding") / total
+    chance = (F.col("together") + SMOOTHING * share) / (F.col("documents") + SMOOTHING)
+    pairs = together.join(spark.read.parquet(f"{path}/often"), "term").join(values, "value")
+    return pairs.where(F.log2(chance / share) > -MOST_REVEALED * F.log2(share)).select("value", "term")
 
 
 def scan_personal_data(docs: DataFrame) -> DataFrame:
@@ -100,7 +115,7 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     path = run_dir(spark, "personal_data")
     find_values(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
-    revealing = revealing_terms(docs, found, f"{path}/pairs")
+    revealing = revealing_terms(docs, found, path)
     near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
     span = F.struct(F.lit(len(KINDS)).alias("order"), F.lit("term").alias("kind"), F.col("start"), F.col("end"))
     added = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("added"))
