@@ -2,9 +2,11 @@
 
 Texts become templates: numbers, names and units of measurement turn into
 placeholders of their type.  Windows of template words are hashed and joined
-with those of the benchmark.  For each document and item that share enough
+with those of the benchmark.  Where a document and an item share enough
 windows, the values in the placeholders are compared: an item asked anew with
-other values replaces each of them by the same new value throughout.
+other values replaces each of them by the same new value throughout.  A
+document may hold an item several times with different values, so each
+occurrence is judged by itself, and all of them together for scattered pieces.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as T
@@ -90,11 +92,18 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def _consistent(values: Column) -> Column:
+    """The part of the item's values that always meet the same value of the document."""
+    asked = F.array_distinct(F.transform(values, lambda v: v["asked"]))
+    single = F.filter(asked, lambda a: F.size(F.filter(values, lambda v: v["asked"] == a)) == 1)
+    return F.when(F.size(asked) > 0, F.size(single) / F.size(asked)).otherwise(1.0)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item that it holds.
 
-    ``share`` is the part of the item's windows found, ``consistent`` the part
-    of its placeholder values that map to one value in the document, and
+    Of the best occurrence, ``share`` is the part of the item's windows found,
+    ``consistent`` the part of its placeholder values that map to one value, and
     ``changed`` tells whether any value differs.  Null and empty texts hold
     nothing, and items of fewer than ``WINDOW`` words can't be told from chance
     and are left out.  Rows that repeat an id count as one document, as do all
@@ -103,20 +112,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").alias("row_id"), "text").mapInArrow(lambda b: _windows(b, None), WINDOWS)
     bits = docs.sparkSession.sparkContext.broadcast(window_filter(items))
     hits = docs.select(F.col("doc_id").alias("row_id"), "text").mapInArrow(lambda b: _windows(b, bits.value), WINDOWS)
-    sizes = items.groupBy(F.col("row_id").alias("item_id")).agg(F.countDistinct("window").alias("windows"))
-    items = items.select(F.col("row_id").alias("item_id"), "window", F.col("slots").alias("asked"))
-    both = hits.select(F.col("row_id").alias("doc_id"), "window", "slots").join(items, "window")
-    values = F.arrays_zip("asked", "slots")
-    found = both.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))
-    pairs = both.select("doc_id", "item_id", F.explode(values).alias("value")).select("doc_id", "item_id", "value.*").distinct()
-    slots = pairs.groupBy("doc_id", "item_id", "asked").agg(F.count("*").alias("ways"), F.max(F.col("asked") != F.col("slots")).alias("changed"))
-    slots = slots.groupBy("doc_id", "item_id").agg(F.avg((F.col("ways") == 1).cast("double")).alias("consistent"), F.max("changed").alias("changed"))
-    same = F.col("f.doc_id").eqNullSafe(F.col("s.doc_id")) & F.col("f.item_id").eqNullSafe(F.col("s.item_id"))
-    judged = found.alias("f").join(slots.alias("s"), same, "left").join(sizes.alias("n"), F.col("f.item_id").eqNullSafe(F.col("n.item_id")))
-    return judged.select(
-        "f.doc_id", "f.item_id", (F.col("found") / F.col("windows")).alias("share"),
-        F.coalesce("consistent", F.lit(1.0)).alias("consistent"), F.coalesce("changed", F.lit(False)).alias("changed"),
-    ).where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
+    items = items.withColumn("windows", F.size(F.collect_set("window").over(Window.partitionBy("row_id"))))
+    items = items.select(F.col("row_id").alias("item_id"), "windows", "window", F.col("place").alias("at"), F.col("slots").alias("asked"))
+    both = hits.select(F.col("row_id").alias("doc_id"), "window", "place", "slots").join(items, "window")
+    both = both.withColumn("shift", F.col("place") - F.col("at"))
+    pair = ["doc_id", "item_id"]
+    # Words added to or missing from an occurrence move the rest of it a little; another occurrence lies at least a window away.
+    order = Window.partitionBy(pair).orderBy("shift", "at")
+    both = both.withColumn("new", F.coalesce((F.col("shift") - F.lag("shift").over(order) >= WINDOW).cast("int"), F.lit(1)))
+    both = both.withColumn("occurrence", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Number 0 stands for all of the document.
+    both = both.withColumn("occurrence", F.explode(F.array(F.lit(0).cast("long"), "occurrence")))
+    judged = both.groupBy(*pair, "windows", "occurrence").agg(
+        (F.size(F.collect_set("window")) / F.col("windows")).alias("share"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("values"),
+    )
+    judged = judged.select(*pair, "share", _consistent(F.col("values")).alias("consistent"), F.exists("values", lambda v: v["asked"] != v["slots"]).alias("changed"))
+    leaks = judged.where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
+    best = leaks.groupBy(pair).agg(F.max(F.struct("share", "consistent", (~F.col("changed")).alias("same"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

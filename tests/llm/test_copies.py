@@ -49,6 +49,14 @@ def test_leaks_with_other_values_are_found(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_item_with_several_values_in_one_text(spark):
+    item = "If Anna buys 12 apples for 3 dollars each and then sells all of the 12 apples again how much is left"
+    others = [item.replace("12", str(n)).replace("Anna", name).replace("3 ", f"{n + 9} ") for n, name in enumerate(["Boris", "Clara", "David"], 40)]
+    docs = spark.createDataFrame([(0, " ".join([item, *others])), (1, " ".join(others))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert {r.doc_id: r.changed for r in decontamination.find_leaks(docs, benchmark).collect()} == {0: False, 1: True}
+
+
 def test_next_text_follows_id_order(spark):
     ids = [5, 9, 255, 256, 4000, 70_000_000, 70_000_001]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
