@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as T
+from shoplens.session import run_dir
 
 WINDOW = 8
 #: Words of a window that must stand for themselves, so that placeholders alone never match.
@@ -35,7 +36,7 @@ UNITS = (
 ).split()
 #: The filter of benchmark windows has this many bits (1 MB), whatever the benchmark's size.
 FILTER_BITS = 23
-WINDOWS = "row_id bigint, place int, window bigint, slots array<bigint>"
+WINDOWS = "row_id bigint, id bigint, place int, window bigint, slots array<bigint>"
 
 
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,10 +76,10 @@ def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None) -> Iter
             fits &= bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
         found = np.flatnonzero(fits)
         filled = [values[i : i + WINDOW][slot[i : i + WINDOW]].astype(np.int64) for i in found]
-        ids = batch.column("row_id").cast(pa.int64()).take(pa.array(owner[found]))
+        rows, ids = (batch.column(name).cast(pa.int64()).take(pa.array(owner[found])) for name in ("row_id", "id"))
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array((found - offsets[owner[found]]).astype(np.int32)), pa.array(hashes[found].astype(np.int64)), pa.array(filled, pa.list_(pa.int64()))],
-            ["row_id", "place", "window", "slots"],
+            [rows, ids, pa.array((found - offsets[owner[found]]).astype(np.int32)), pa.array(hashes[found].astype(np.int64)), pa.array(filled, pa.list_(pa.int64()))],
+            ["row_id", "id", "place", "window", "slots"],
         )
 
 
@@ -99,26 +100,18 @@ def _consistent(values: Column) -> Column:
     return F.when(F.size(asked) > 0, F.size(single) / F.size(asked)).otherwise(1.0)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """A row for each document and benchmark item that it holds.
-
-    Of the best occurrence, ``share`` is the part of the item's windows found,
-    ``consistent`` the part of its placeholder values that map to one value, and
-    ``changed`` tells whether any value differs.  Null and empty texts hold
-    nothing, and items of fewer than ``WINDOW`` words can't be told from chance
-    and are left out.  Rows that repeat an id count as one document, as do all
-    without an id.  Other columns are ignored.
-    """
-    items = benchmark.select(F.col("item_id").alias("row_id"), "text").mapInArrow(lambda b: _windows(b, None), WINDOWS)
+def _find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The leaks of ``find_leaks`` with the ``row_id`` of each document, which must be unique."""
+    items = benchmark.select(F.monotonically_increasing_id().alias("row_id"), F.col("item_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, None), WINDOWS)
     bits = docs.sparkSession.sparkContext.broadcast(window_filter(items))
-    hits = docs.select(F.col("doc_id").alias("row_id"), "text").mapInArrow(lambda b: _windows(b, bits.value), WINDOWS)
+    hits = docs.select("row_id", F.col("doc_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, bits.value), WINDOWS)
     items = items.withColumn("windows", F.size(F.collect_set("window").over(Window.partitionBy("row_id"))))
-    items = items.select(F.col("row_id").alias("item_id"), "windows", "window", F.col("place").alias("at"), F.col("slots").alias("asked"))
-    both = hits.select(F.col("row_id").alias("doc_id"), "window", "place", "slots").join(items, "window")
+    items = items.select(F.col("row_id").alias("item_row"), F.col("id").alias("item_id"), "windows", "window", F.col("place").alias("at"), F.col("slots").alias("asked"))
+    both = hits.select("row_id", F.col("id").alias("doc_id"), "window", "place", "slots").join(items, "window")
     both = both.withColumn("shift", F.col("place") - F.col("at"))
-    pair = ["doc_id", "item_id"]
+    pair = ["row_id", "item_row", "doc_id", "item_id"]
     # Words added to or missing from an occurrence move the rest of it a little; another occurrence lies at least a window away.
-    order = Window.partitionBy(pair).orderBy("shift", "at")
+    order = Window.partitionBy("row_id", "item_row").orderBy("shift", "at")
     both = both.withColumn("new", F.coalesce((F.col("shift") - F.lag("shift").over(order) >= WINDOW).cast("int"), F.lit(1)))
     both = both.withColumn("occurrence", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     # Number 0 stands for all of the document.
@@ -130,13 +123,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     judged = judged.select(*pair, "share", _consistent(F.col("values")).alias("consistent"), F.exists("values", lambda v: v["asked"] != v["slots"]).alias("changed"))
     leaks = judged.where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
     best = leaks.groupBy(pair).agg(F.max(F.struct("share", "consistent", (~F.col("changed")).alias("same"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
+    return best.select("row_id", "doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """A row for each document and benchmark item that it holds.
+
+    Of the best occurrence, ``share`` is the part of the item's windows found,
+    ``consistent`` the part of its placeholder values that map to one value, and
+    ``changed`` tells whether any value differs.  Null and empty texts hold
+    nothing, and items of fewer than ``WINDOW`` words can't be told from chance
+    and are left out.  Each row counts as a document of its own, rows
+    that repeat an id or have none too.  Other columns are ignored.
+    """
+    return _find(docs.withColumn("row_id", F.monotonically_increasing_id()), benchmark).drop("row_id")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no item of the benchmark."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked"]), "left_anti")
+    path = run_dir(docs.sparkSession, "decontamination")
+    # Written first, so that each row keeps its key on both sides of the join.
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
+    return keyed.join(_find(keyed, benchmark).select("row_id").distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_item_with_several_values_in_one_text(spark):
     assert {r.doc_id: r.changed for r in decontamination.find_leaks(docs, benchmark).collect()} == {0: False, 1: True}
 
 
+def test_leaks_do_not_take_other_rows_along(spark):
+    item = "which of these birds can fly over the sea for many days without any rest"
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (7, item), (7, "clean too")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert sorted(str(r.text) for r in decontamination.drop_leaks(docs, benchmark).collect()) == ["None", "clean", "clean too"]
+
+
 def test_next_text_follows_id_order(spark):
     ids = [5, 9, 255, 256, 4000, 70_000_000, 70_000_001]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
