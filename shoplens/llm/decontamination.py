@@ -27,6 +27,8 @@ WINDOW = 8
 LEAST_PLAIN = 5
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.3
+#: Neighbouring windows that count as a leak whatever their share of the item: a passage of 23 words.
+LONG_RUN = 16
 #: Share of an item's placeholder values that must each map to one value of the document.
 LEAST_CONSISTENT = 0.5
 UNITS = (
@@ -36,7 +38,7 @@ UNITS = (
 ).split()
 #: The filter of benchmark windows has this many bits (1 MB), whatever the benchmark's size.
 FILTER_BITS = 23
-WINDOWS = "row_id bigint, id bigint, place int, window bigint, slots array<bigint>"
+WINDOWS = "row_id bigint, id bigint, place int, window bigint, slots array<bigint>, words int"
 
 
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,8 +64,37 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return np.where(kind > 0, kind.astype(np.uint64), value[codes]), value[codes], kind > 0, offsets
 
 
-def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Hashed windows of all texts; with ``bits``, only those that the filter lets pass."""
+def _whole_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every run of ``size`` neighbouring values, from two runs that cover it."""
+    hashes, length = T.mix(values + np.uint64(1)), 1
+    while 2 * length <= size <= len(values):
+        hashes, length = T.mix(hashes[:-length] + T.mix(hashes[length:] + np.uint64(length))), 2 * length
+    n = max(len(values) - size + 1, 0)
+    return T.mix(hashes[:n] + T.mix(hashes[size - length :][:n] + np.uint64(size)))
+
+
+def _whole_items(values: np.ndarray, offsets: np.ndarray, owner: np.ndarray, sizes: list[int] | None, windowed: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, places and hashes of exact runs: of items without a window, or with ``sizes`` of every run so long."""
+    lengths = np.diff(offsets)
+    alone = (lengths > 0) & ~np.isin(np.arange(len(lengths)), windowed)
+    for size in np.unique(lengths[alone]).tolist() if sizes is None else sizes:
+        hashes = _whole_hashes(values, size)
+        at = offsets[:-1][alone & (lengths == size)] if sizes is None else np.flatnonzero(owner[: len(hashes)] == owner[size - 1 :]) if len(hashes) else np.zeros(0, int)
+        yield size, at, hashes[at]
+
+
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the filter lets each hash pass."""
+    at = hashes >> np.uint64(64 - FILTER_BITS)
+    return bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None, sizes: list[int] | None) -> Iterator[pa.RecordBatch]:
+    """Hashed windows of all texts; with ``bits``, only those that the filter lets pass.
+
+    An item without a window gives one for its exact words, with their number
+    in ``words``; ``sizes`` are these numbers for the whole benchmark.
+    """
     for batch in T.slices(batches):
         words, values, slot, offsets = templates(batch.column("text"))
         hashes = T.window_hashes(words, WINDOW)
@@ -72,25 +103,32 @@ def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None) -> Iter
         slots = np.concatenate([[0], np.cumsum(slot)])
         fits &= slots[WINDOW:] - slots[: len(hashes)] <= WINDOW - LEAST_PLAIN if len(hashes) else fits
         if bits is not None:
-            at = hashes >> np.uint64(64 - FILTER_BITS)
-            fits &= bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
+            fits &= _passes(hashes, bits)
         found = np.flatnonzero(fits)
         filled = [values[i : i + WINDOW][slot[i : i + WINDOW]].astype(np.int64) for i in found]
+        hashes, words = hashes[found], np.zeros(len(found), np.int32)
+        for size, at, whole in _whole_items(values, offsets, owner, sizes, owner[found]):
+            if bits is not None:
+                passed = _passes(whole, bits)
+                at, whole = at[passed], whole[passed]
+            found, hashes, words = np.concatenate([found, at]), np.concatenate([hashes, whole]), np.concatenate([words, np.full(len(at), size, np.int32)])
+            filled += [[]] * len(at)
         rows, ids = (batch.column(name).cast(pa.int64()).take(pa.array(owner[found])) for name in ("row_id", "id"))
+        places = pa.array((found - offsets[owner[found]]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [rows, ids, pa.array((found - offsets[owner[found]]).astype(np.int32)), pa.array(hashes[found].astype(np.int64)), pa.array(filled, pa.list_(pa.int64()))],
-            ["row_id", "id", "place", "window", "slots"],
+            [rows, ids, places, pa.array(hashes.astype(np.int64)), pa.array(filled, pa.list_(pa.int64())), pa.array(words)],
+            ["row_id", "id", "place", "window", "slots", "words"],
         )
 
 
-def window_filter(windows: DataFrame) -> np.ndarray:
-    """A bit for every window hash of the benchmark, by its highest bits."""
+def window_filter(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bit for every window hash of the benchmark, by its highest bits, and the sizes of items without a window."""
     at = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))
-    rows = windows.groupBy(F.shiftrightunsigned(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    rows = windows.groupBy(F.shiftrightunsigned(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits"), F.collect_set("words").alias("words")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint64)
-    return bits
+    return bits, sorted({size for sizes in rows["words"].to_pylist() for size in sizes} - {0})
 
 
 def _consistent(values: Column) -> Column:
@@ -102,9 +140,9 @@ def _consistent(values: Column) -> Column:
 
 def _find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The leaks of ``find_leaks`` with the ``row_id`` of each document, which must be unique."""
-    items = benchmark.select(F.monotonically_increasing_id().alias("row_id"), F.col("item_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, None), WINDOWS)
-    bits = docs.sparkSession.sparkContext.broadcast(window_filter(items))
-    hits = docs.select("row_id", F.col("doc_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, bits.value), WINDOWS)
+    items = benchmark.select(F.monotonically_increasing_id().alias("row_id"), F.col("item_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, None, None), WINDOWS)
+    shipped = docs.sparkSession.sparkContext.broadcast(window_filter(items))
+    hits = docs.select("row_id", F.col("doc_id").alias("id"), "text").mapInArrow(lambda b: _windows(b, *shipped.value), WINDOWS)
     items = items.withColumn("windows", F.size(F.collect_set("window").over(Window.partitionBy("row_id"))))
     items = items.select(F.col("row_id").alias("item_row"), F.col("id").alias("item_id"), "windows", "window", F.col("place").alias("at"), F.col("slots").alias("asked"))
     both = hits.select("row_id", F.col("id").alias("doc_id"), "window", "place", "slots").join(items, "window")
@@ -114,14 +152,20 @@ def _find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     order = Window.partitionBy("row_id", "item_row").orderBy("shift", "at")
     both = both.withColumn("new", F.coalesce((F.col("shift") - F.lag("shift").over(order) >= WINDOW).cast("int"), F.lit(1)))
     both = both.withColumn("occurrence", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Only placeholders leave gaps shorter than a window in a passage; a changed word leaves a longer one.
+    apart = (F.col("shift") != F.lag("shift").over(order)) | (F.col("at") - F.lag("at").over(order) > WINDOW)
+    both = both.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(1)))
+    both = both.withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    both = both.withColumn("run", F.count("*").over(Window.partitionBy("row_id", "item_row", "passage")))
     # Number 0 stands for all of the document.
     both = both.withColumn("occurrence", F.explode(F.array(F.lit(0).cast("long"), "occurrence")))
     judged = both.groupBy(*pair, "windows", "occurrence").agg(
         (F.size(F.collect_set("window")) / F.col("windows")).alias("share"),
+        F.max("run").alias("run"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("values"),
     )
-    judged = judged.select(*pair, "share", _consistent(F.col("values")).alias("consistent"), F.exists("values", lambda v: v["asked"] != v["slots"]).alias("changed"))
-    leaks = judged.where((F.col("share") >= LEAST_SHARE) & (F.col("consistent") >= LEAST_CONSISTENT))
+    judged = judged.select(*pair, "share", "run", _consistent(F.col("values")).alias("consistent"), F.exists("values", lambda v: v["asked"] != v["slots"]).alias("changed"))
+    leaks = judged.where(((F.col("share") >= LEAST_SHARE) | (F.col("run") >= LONG_RUN)) & (F.col("consistent") >= LEAST_CONSISTENT))
     best = leaks.groupBy(pair).agg(F.max(F.struct("share", "consistent", (~F.col("changed")).alias("same"))).alias("best"))
     return best.select("row_id", "doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
 
@@ -132,8 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Of the best occurrence, ``share`` is the part of the item's windows found,
     ``consistent`` the part of its placeholder values that map to one value, and
     ``changed`` tells whether any value differs.  Null and empty texts hold
-    nothing, and items of fewer than ``WINDOW`` words can't be told from chance
-    and are left out.  Each row counts as a document of its own, rows
+    nothing.  Items that are too short for a window, or consist mostly of
+    placeholders, are found where their exact words stand.  Each row counts as a document of its own, rows
     that repeat an id or have none too.  Other columns are ignored.
     """
     return _find(docs.withColumn("row_id", F.monotonically_increasing_id()), benchmark).drop("row_id")

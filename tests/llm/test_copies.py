@@ -64,6 +64,16 @@ def test_leaks_do_not_take_other_rows_along(spark):
     assert sorted(str(r.text) for r in decontamination.drop_leaks(docs, benchmark).collect()) == ["None", "clean", "clean too"]
 
 
+def test_long_passages_and_short_items(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(200)]
+    items = [" ".join(words), "What is 7 times 8?", "1 2 3 4 5 6 7 8 9 10 11", "why"]
+    texts = ["x " + " ".join(words[70:120]) + " y", "so what is 7 times 8", "what is 7 times 9", "0 1 2 3 4 5 6 7 8 9 10 11 12", " ".join(words[:20]), "Why not"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (3, 2), (5, 3)}
+
+
 def test_next_text_follows_id_order(spark):
     ids = [5, 9, 255, 256, 4000, 70_000_000, 70_000_001]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
