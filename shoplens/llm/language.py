@@ -38,11 +38,12 @@ SCHEMA = "doc_id bigint, lang_pred string, score double, spans array<struct<lang
 
 @dataclass
 class LanguageModel:
-    """Languages, n-gram scores (bucket x language) and the scripts each language is written in."""
+    """Languages, n-gram scores (bucket x language), the scripts each language is written in, and how usual each n-gram is in all of them."""
 
     languages: list[str]
     grams: np.ndarray
     scripts: np.ndarray
+    usual: np.ndarray
 
 
 def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +91,10 @@ def train(rows: pa.Table) -> LanguageModel:
             counts[:, k] += np.bincount(buckets, weights=often[owner[at]], minlength=1 << TABLE_BITS)
         scripts[:, k] = often @ _scripts(points, offsets)
     shares = (counts + 0.5) / (counts.sum(0) + 0.5 * len(counts))
-    grams = np.log(shares) - np.log(shares.mean(1, keepdims=True)) if languages else shares
+    usual = np.log(shares.mean(1)) if languages else np.zeros(len(counts))
+    grams = np.log(shares) - usual[:, None] if languages else shares
     # A language is written in a script if at least one of a thousand of its words is.
-    return LanguageModel(languages, grams.astype(np.float32), scripts > 0.001 * scripts.sum(0))
+    return LanguageModel(languages, grams.astype(np.float32), scripts > 0.001 * scripts.sum(0), usual.astype(np.float32))
 
 
 def word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
@@ -109,6 +111,38 @@ def word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
     return total
 
 
+def text_fits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """How well each text fits the languages: the mean log share of its n-grams, each word read in its best one.
+
+    A text without letters gets minus infinity, and any other text 0 when the model knows no language.
+    """
+    words, codes, offsets = _plain_words(texts)
+    points, ends = _letters(words)
+    total = word_scores(model, words).max(1, initial=-np.inf) if model.languages else np.zeros(len(words))
+    number = np.zeros(len(words))
+    owner = np.repeat(np.arange(len(words)), np.diff(ends))
+    for at, buckets in _gram_buckets(points):
+        total = total + np.bincount(owner[at], weights=model.usual[buckets], minlength=len(words))
+        number += np.bincount(owner[at], minlength=len(words))
+    filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    total, number = (np.bincount(text, weights=np.where(filled, x, 0.0)[codes], minlength=len(texts)) for x in (total, number))
+    return np.where(number > 0, total / np.maximum(number, 1), -np.inf)
+
+
+def least_fit(rows: pa.Table) -> float:
+    """The lowest fit of any labelled text that has letters, each half judged by what the other half teaches."""
+    rows = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
+    odd = pa.array(np.arange(len(rows)) % 2 == 1)
+    lowest = 0.0
+    for learned, judged in ((odd, pc.invert(odd)), (pc.invert(odd), odd)):
+        model = train(rows.filter(learned))
+        for batch in T.slices(iter(rows.filter(judged).to_batches())):
+            fits = text_fits(model, batch.column("text"))
+            lowest = min(lowest, fits[np.isfinite(fits)].min(initial=0.0))
+    return float(lowest)
+
+
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The best language of every word, where each switch inside a text costs ``penalty``.
 
@@ -193,14 +227,18 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
-def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a language; all columns stay as they are."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+def drop_unknown(docs: DataFrame, rows: pa.Table) -> DataFrame:
+    """The documents in a language of the labelled ``rows``; all columns stay as they are.
+
+    A text stays if it fits these languages as well as the worst of the
+    labelled texts does.  Without labelled rows every text with letters stays.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast((train(rows), least_fit(rows)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, least = shipped.value
         for batch in T.slices(batches, most=SLICE_BYTES):
-            langs, _, _ = label_batch(shipped.value, batch.column("text"))
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))
+            yield batch.filter(pa.array(text_fits(model, batch.column("text")) >= least))
 
     return docs.mapInArrow(run, docs.schema)
 

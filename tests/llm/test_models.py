@@ -25,6 +25,18 @@ def test_language_spans_and_odd_texts(spark):
     assert [r.score for r in found[:3]] == [0.0, 0.0, 0.0]
 
 
+def test_texts_in_other_languages_are_dropped(spark, sf01):
+    docs = T.read_table(spark, sf01, "documents").select("doc_id", "text", "lang")
+    texts = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności", "Все люди рождаются свободными и равными", "12 !!", None]
+    others = spark.createDataFrame([(-i - 1, text, None) for i, text in enumerate(texts)], docs.schema)
+    with_letters = docs.where(r"text rlike '\\p{L}'").count()
+    kept = language.drop_unknown(docs.union(others), language.training_rows(docs))
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.998 * with_letters
+    unlabelled = language.drop_unknown(others, language.training_rows(others))
+    assert sorted(r.doc_id for r in unlabelled.collect()) == [-2, -1]
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     rows = toxicity.document_toxicity(spark, sf01).where("held_out").join(T.read_table(spark, sf01, "labels"), "doc_id").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == x] for x in (1, 0))
