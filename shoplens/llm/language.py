@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import text as T
 
-#: Documents to learn from at most, and the longest text among them in characters.
+#: Documents to learn from for each language, and the longest text among them in characters.
 TRAINING_DOCUMENTS = 4000
 TRAINING_CHARS = 50_000
 UNKNOWN = "und"
@@ -198,12 +198,12 @@ def label_batch(model: LanguageModel, texts: pa.Array) -> tuple[list, np.ndarray
 
 
 def training_rows(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> pa.Table:
-    """At most ``most`` documents to learn from, spread evenly by a hash of their id."""
+    """Documents to learn from, spread evenly by a hash of their id: about ``most`` for each language, or all it has."""
     known = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
     known = known.where(~T.in_held_out_third(F.col("doc_id")) & (F.length("text") <= TRAINING_CHARS))
-    # Only ids go through the ordering; the texts follow for the chosen few.
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return known.join(F.broadcast(chosen), "doc_id").select("text", "lang").toArrow()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))  # from 0 to 1
+    return known.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most).select("text", "lang").toArrow()
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

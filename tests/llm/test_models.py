@@ -37,6 +37,13 @@ def test_texts_in_other_languages_are_dropped(spark, sf01):
     assert sorted(r.doc_id for r in unlabelled.collect()) == [-2, -1]
 
 
+def test_rare_languages_are_learned(spark):
+    ids = spark.range(20_000).selectExpr("id as doc_id", "'some text' as text", "if(id in (5, 6, 7, 8, 9, 10), 'rare', 'common') as lang")
+    langs = language.training_rows(ids, most=100)["lang"].to_pylist()
+    assert langs.count("rare") >= 3
+    assert 50 < langs.count("common") < 150
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     rows = toxicity.document_toxicity(spark, sf01).where("held_out").join(T.read_table(spark, sf01, "labels"), "doc_id").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == x] for x in (1, 0))
