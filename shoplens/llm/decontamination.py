@@ -29,6 +29,8 @@ LEAST_PLAIN = 5
 LEAST_SHARE = 0.3
 #: Neighbouring windows that count as a leak whatever their share of the item: a passage of 23 words.
 LONG_RUN = 16
+#: An item without a window counts inside a longer text only if it has as many words; "yes" or "the answer" stand in clean texts too.
+LEAST_WHOLE = 5
 #: Share of an item's placeholder values that must each map to one value of the document.
 LEAST_CONSISTENT = 0.5
 UNITS = (
@@ -74,12 +76,18 @@ def _whole_hashes(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _whole_items(values: np.ndarray, offsets: np.ndarray, owner: np.ndarray, sizes: list[int] | None, windowed: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Size, places and hashes of exact runs: of items without a window, or with ``sizes`` of every run so long."""
+    """Size, places and hashes of exact runs: of items without a window, or with ``sizes`` of every run so long.
+
+    Runs of a few words count only where they are the whole text.
+    """
     lengths = np.diff(offsets)
     alone = (lengths > 0) & ~np.isin(np.arange(len(lengths)), windowed)
     for size in np.unique(lengths[alone]).tolist() if sizes is None else sizes:
         hashes = _whole_hashes(values, size)
-        at = offsets[:-1][alone & (lengths == size)] if sizes is None else np.flatnonzero(owner[: len(hashes)] == owner[size - 1 :]) if len(hashes) else np.zeros(0, int)
+        if sizes is None or size < LEAST_WHOLE:
+            at = offsets[:-1][(lengths == size) & (alone | (sizes is not None))]
+        else:
+            at = np.flatnonzero(owner[: len(hashes)] == owner[size - 1 :]) if len(hashes) else np.zeros(0, int)
         yield size, at, hashes[at]
 
 
@@ -177,19 +185,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``consistent`` the part of its placeholder values that map to one value, and
     ``changed`` tells whether any value differs.  Null and empty texts hold
     nothing.  Items that are too short for a window, or consist mostly of
-    placeholders, are found where their exact words stand.  Each row counts as a document of its own, rows
-    that repeat an id or have none too.  Other columns are ignored.
+    placeholders, are found where their exact words stand, those under five
+    words only where they are the whole text.  Each row counts as a document
+    of its own, rows that repeat an id or have none too.  Other columns are ignored.
     """
     return _find(docs.withColumn("row_id", F.monotonically_increasing_id()), benchmark).drop("row_id")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no item of the benchmark."""
+    """The documents that hold no item of the benchmark, with all their columns.
+
+    Null and empty texts stay; so does every row when the benchmark is empty.
+    """
     path = run_dir(docs.sparkSession, "decontamination")
     # Written first, so that each row keeps its key on both sides of the join.
-    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*(docs[c] for c in docs.columns)).alias("document")).write.parquet(path)
     keyed = docs.sparkSession.read.parquet(path)
-    return keyed.join(_find(keyed, benchmark).select("row_id").distinct(), "row_id", "left_anti").select(docs.columns)
+    leaks = _find(keyed.select("row_id", "document.doc_id", "document.text"), benchmark)
+    return keyed.join(leaks.select("row_id").distinct(), "row_id", "left_anti").select("document.*")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import text as T
 
-#: Documents to learn from for each language, and the longest text among them in characters.
+#: Documents to learn from for each language, and how many languages the model knows at most, the most frequent first.
 TRAINING_DOCUMENTS = 4000
-TRAINING_CHARS = 50_000
+MOST_LANGUAGES = 100
 UNKNOWN = "und"
 SWITCH_PENALTY = 8.0
 NGRAMS = (1, 2, 3)
 TABLE_BITS = 16
 SLICE_BYTES = 8 << 20
+#: A text's fit is held near the usual one by this many n-grams, since a few words prove little.
+PRIOR_GRAMS = 30
+#: Labelled texts that a language needs before they say how badly a text of it may fit.
+JUDGED_DOCUMENTS = 20
 #: First and last code point of scripts that tell languages apart.
 SCRIPTS = {
     "latin": (0x0041, 0x024F), "greek": (0x0370, 0x03FF), "cyrillic": (0x0400, 0x052F), "armenian": (0x0530, 0x058F),
@@ -38,12 +42,18 @@ SCHEMA = "doc_id bigint, lang_pred string, score double, spans array<struct<lang
 
 @dataclass
 class LanguageModel:
-    """Languages, n-gram scores (bucket x language), the scripts each language is written in, and how usual each n-gram is in all of them."""
+    """What is known of the labelled languages.
+
+    ``grams`` holds n-gram scores (bucket x language), ``scripts`` the scripts
+    each language is written in, ``usual`` how usual each n-gram is in all of
+    them, and ``typical`` the mean log share of an n-gram in their texts.
+    """
 
     languages: list[str]
     grams: np.ndarray
     scripts: np.ndarray
     usual: np.ndarray
+    typical: float
 
 
 def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,31 +80,70 @@ def _scripts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct lower-case words without signs and digits, the words of the texts, and each text's offsets."""
+    """Distinct lower-case words without signs and digits, the words of the texts, and each text's offsets.
+
+    Marks count as part of a word only beside a letter.
+    """
     words, codes, offsets = T.split_words(pc.utf8_lower(T.large_text(texts)))
-    return pc.replace_substring_regex(words, r"[^\p{L}\p{M}]+", ""), codes, offsets
-
-
-def train(rows: pa.Table) -> LanguageModel:
-    """Fit the n-gram scores to rows with the columns text and lang."""
-    languages = sorted(set(rows["lang"].to_pylist()))
-    counts = np.zeros((1 << TABLE_BITS, len(languages)))
-    scripts = np.zeros((len(SCRIPTS), len(languages)))
-    for k, language in enumerate(languages):
-        words, codes, _ = _plain_words(rows.filter(pc.equal(rows["lang"], language))["text"].combine_chunks())
-        if not len(codes):
-            continue
-        often = np.bincount(codes, minlength=len(words)).astype(float)
-        points, offsets = _letters(words)
-        owner = np.repeat(np.arange(len(words)), np.diff(offsets))
-        for at, buckets in _gram_buckets(points):
-            counts[:, k] += np.bincount(buckets, weights=often[owner[at]], minlength=1 << TABLE_BITS)
-        scripts[:, k] = often @ _scripts(points, offsets)
+    return pc.replace_substring_regex(words, r"[^\p{L}\p{M}]+|^[^\p{L}]+$", ""), codes, offsets
+
+
+def count_grams(rows: DataFrame) -> DataFrame:
+    """How often each language's texts hold each n-gram bucket, in two halves of the texts.
+
+    Buckets from ``1 << TABLE_BITS`` on count the words with letters of each
+    script.  Every task adds up its own texts, so what is shuffled and sent to
+    the driver is a table of set size for each language, not text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple, np.ndarray] = {}
+        for batch in T.slices(batches, most=SLICE_BYTES):
+            groups = batch.select(["lang", "odd"]).to_pylist()
+            for lang, odd in {(g["lang"], g["odd"]) for g in groups}:
+                here = pa.array([(g["lang"], g["odd"]) == (lang, odd) for g in groups])
+                words, codes, _ = _plain_words(batch.column("text").filter(here))
+                if len(codes):
+                    held = total.setdefault((lang, odd), np.zeros((1 << TABLE_BITS) + len(SCRIPTS), np.int64))
+                    often = np.bincount(codes, minlength=len(words)).astype(float)
+                    points, offsets = _letters(words)
+                    owner = np.repeat(np.arange(len(words)), np.diff(offsets))
+                    for at, buckets in _gram_buckets(points):
+                        held += np.bincount(buckets, weights=often[owner[at]], minlength=len(held)).astype(np.int64)
+                    held[1 << TABLE_BITS :] += (often @ _scripts(points, offsets)).astype(np.int64)
+        for (lang, odd), held in total.items():
+            at = np.flatnonzero(held)
+            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(at)), pa.repeat(odd, len(at)), pa.array(at.astype(np.int32)), pa.array(held[at])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "odd", "bucket", "often"])
+
+    counted = rows.select("text", "lang", "odd").mapInArrow(run, "lang string, odd boolean, bucket int, often bigint")
+    return counted.groupBy("lang", "odd", "bucket").agg(F.sum("often").alias("often"))
+
+
+def fit_counts(languages: list[str], counts: np.ndarray) -> LanguageModel:
+    """The model of a table of counts (bucket x language), as ``count_grams`` gives them."""
+    counts, scripts = counts[: 1 << TABLE_BITS], counts[1 << TABLE_BITS :]
     shares = (counts + 0.5) / (counts.sum(0) + 0.5 * len(counts))
     usual = np.log(shares.mean(1)) if languages else np.zeros(len(counts))
     grams = np.log(shares) - usual[:, None] if languages else shares
+    typical = float((shares * np.log(shares)).sum(0).mean()) if languages else 0.0
     # A language is written in a script if at least one of a thousand of its words is.
-    return LanguageModel(languages, grams.astype(np.float32), scripts > 0.001 * scripts.sum(0), usual.astype(np.float32))
+    return LanguageModel(languages, grams.astype(np.float32), scripts > 0.001 * scripts.sum(0), usual.astype(np.float32), typical)
+
+
+def train_halves(rows: DataFrame) -> tuple[LanguageModel, LanguageModel]:
+    """One model for each half of the labelled ``rows``."""
+    table = count_grams(rows).toArrow()
+    languages = sorted(set(table["lang"].unique().to_pylist()))
+    column = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts = np.zeros((2, (1 << TABLE_BITS) + len(SCRIPTS), len(languages)))
+    counts[table["odd"].to_numpy().astype(int), table["bucket"].to_numpy(), column] = table["often"].to_numpy()
+    return fit_counts(languages, counts[0]), fit_counts(languages, counts[1])
+
+
+def train(rows: DataFrame) -> LanguageModel:
+    """Fit the n-gram scores to the labelled ``rows`` of ``training_rows``."""
+    return train_halves(rows.withColumn("odd", F.lit(False)))[0]
 
 
 def word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
@@ -127,20 +176,29 @@ def text_fits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
     total, number = (np.bincount(text, weights=np.where(filled, x, 0.0)[codes], minlength=len(texts)) for x in (total, number))
-    return np.where(number > 0, total / np.maximum(number, 1), -np.inf)
+    return np.where(number > 0, (total + PRIOR_GRAMS * model.typical) / (number + PRIOR_GRAMS), -np.inf)
 
 
-def least_fit(rows: pa.Table) -> float:
-    """The lowest fit of any labelled text that has letters, each half judged by what the other half teaches."""
-    rows = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
-    odd = pa.array(np.arange(len(rows)) % 2 == 1)
-    lowest = 0.0
-    for learned, judged in ((odd, pc.invert(odd)), (pc.invert(odd), odd)):
-        model = train(rows.filter(learned))
-        for batch in T.slices(iter(rows.filter(judged).to_batches())):
-            fits = text_fits(model, batch.column("text"))
-            lowest = min(lowest, fits[np.isfinite(fits)].min(initial=0.0))
-    return float(lowest)
+def least_fit(rows: DataFrame) -> float:
+    """How badly a text may fit and still count as one of the labelled languages.
+
+    Each half of the labelled texts is judged by what the other half teaches.
+    In each language the worst hundredth is set aside, so that wrong labels
+    don't count, and the limit lies as far below the rest as they lie below
+    the middle.  Without enough labelled texts every text with letters fits.
+    """
+    shipped = rows.sparkSession.sparkContext.broadcast(train_halves(rows))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in T.slices(batches, most=SLICE_BYTES):
+            fits = [text_fits(model, batch.column("text")) for model in shipped.value]
+            odd = batch.column("odd").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(np.where(odd, *fits))], ["lang", "fit"])
+
+    judged = rows.select("text", "lang", "odd").mapInArrow(run, "lang string, fit double").where(F.col("fit") > float("-inf"))
+    spread = judged.groupBy("lang").agg(F.count("*").alias("texts"), F.percentile_approx("fit", [0.01, 0.5], 1000).alias("fits"))
+    low = spread.where(F.col("texts") >= JUDGED_DOCUMENTS).agg(F.min(2 * F.col("fits")[0] - F.col("fits")[1])).first()[0]
+    return np.finfo(float).min if low is None else low
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -197,13 +255,17 @@ def label_batch(model: LanguageModel, texts: pa.Array) -> tuple[list, np.ndarray
     return [model.languages[k] if w else UNKNOWN for k, w in zip(top, total, strict=True)], score, spans
 
 
-def training_rows(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> pa.Table:
-    """Documents to learn from, spread evenly by a hash of their id: about ``most`` for each language, or all it has."""
+def training_rows(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Documents to learn from, spread evenly by a hash of their id: about ``most`` for each language, or all it has.
+
+    The columns are text, lang and odd, which parts them into two halves.
+    """
     known = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
-    known = known.where(~T.in_held_out_third(F.col("doc_id")) & (F.length("text") <= TRAINING_CHARS))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    known = known.where(~T.in_held_out_third(F.col("doc_id")))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(MOST_LANGUAGES)
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))  # from 0 to 1
-    return known.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most).select("text", "lang").toArrow()
+    chosen = known.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most)
+    return chosen.select("text", "lang", (F.xxhash64("doc_id") % 2 != 0).alias("odd"))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -227,11 +289,12 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
-def drop_unknown(docs: DataFrame, rows: pa.Table) -> DataFrame:
+def drop_unknown(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents in a language of the labelled ``rows``; all columns stay as they are.
 
-    A text stays if it fits these languages as well as the worst of the
-    labelled texts does.  Without labelled rows every text with letters stays.
+    A text stays if it fits these languages about as well as their labelled
+    texts do (``least_fit``).  Without labelled rows every text with letters
+    stays; null texts and those without a letter go.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((train(rows), least_fit(rows)))
 

@@ -64,14 +64,21 @@ def test_leaks_do_not_take_other_rows_along(spark):
     assert sorted(str(r.text) for r in decontamination.drop_leaks(docs, benchmark).collect()) == ["None", "clean", "clean too"]
 
 
+def test_short_items_leave_ordinary_sentences_alone(spark):
+    texts = ["Nobody knows why it rains.", "Yes, I do think so.", "This is the answer to it.", "yes", None]
+    docs = spark.createDataFrame([(i, text, -i) for i, text in enumerate(texts)], "doc_id bigint, text string, row_id int")
+    benchmark = spark.createDataFrame(list(enumerate(["why", "Yes", "the answer"])), "item_id bigint, text string")
+    assert sorted(decontamination.drop_leaks(docs, benchmark).collect()) == [(0, texts[0], 0), (1, texts[1], -1), (2, texts[2], -2), (4, None, -4)]
+
+
 def test_long_passages_and_short_items(spark):
     draw = random.Random(3)
     words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(200)]
     items = [" ".join(words), "What is 7 times 8?", "1 2 3 4 5 6 7 8 9 10 11", "why"]
-    texts = ["x " + " ".join(words[70:120]) + " y", "so what is 7 times 8", "what is 7 times 9", "0 1 2 3 4 5 6 7 8 9 10 11 12", " ".join(words[:20]), "Why not"]
+    texts = ["x " + " ".join(words[70:120]) + " y", "so what is 7 times 8", "what is 7 times 9", "0 1 2 3 4 5 6 7 8 9 10 11 12", " ".join(words[:20]), "Why not", "Why?"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (3, 2), (5, 3)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (3, 2), (6, 3)}
 
 
 def test_next_text_follows_id_order(spark):

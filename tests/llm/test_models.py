@@ -18,11 +18,11 @@ def test_language_spans_and_odd_texts(spark):
     english, german = "the cat and the dog went to the house with them ", "der hund und die katze gingen nicht in das haus "
     rows = [(i, english * 3, "en") for i in range(20)] + [(i + 20, german * 3, "de") for i in range(20)]
     model = language.train(language.training_rows(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
-    odd = [(1, None), (2, ""), (3, "12 !!"), (4, english * 4 + german * 2), (None, german), (4, german)]
+    odd = [(1, None), (2, ""), (3, "12 !!"), (5, "\u0301\u0308 \u0301"), (4, english * 4 + german * 2), (None, german), (4, german)]
     found = language.label_languages(spark.createDataFrame(odd, "doc_id bigint, text string"), model).collect()
-    assert [r.lang_pred for r in found] == ["und", "und", "und", "en", "de", "de"]
-    assert [s.lang for s in found[3].spans] == ["en", "de"]
-    assert [r.score for r in found[:3]] == [0.0, 0.0, 0.0]
+    assert [r.lang_pred for r in found] == ["und", "und", "und", "und", "en", "de", "de"]
+    assert [s.lang for s in found[4].spans] == ["en", "de"]
+    assert [r.score for r in found[:4]] == [0.0, 0.0, 0.0, 0.0]
 
 
 def test_texts_in_other_languages_are_dropped(spark, sf01):
@@ -37,9 +37,18 @@ def test_texts_in_other_languages_are_dropped(spark, sf01):
     assert sorted(r.doc_id for r in unlabelled.collect()) == [-2, -1]
 
 
+def test_a_wrong_label_does_not_open_the_language_filter(spark, sf01):
+    docs = T.read_table(spark, sf01, "documents").select("doc_id", "text", "lang")
+    # An invented wrong label: a text in Cyrillic script marked as English.
+    other = "Все люди рождаются свободными и равными в своем достоинстве и правах "
+    wrong = spark.createDataFrame([(-1, other * 3, "en")], docs.schema)
+    kept = language.drop_unknown(spark.createDataFrame([(-2, other, None)], docs.schema), language.training_rows(docs.union(wrong)))
+    assert kept.count() == 0
+
+
 def test_rare_languages_are_learned(spark):
     ids = spark.range(20_000).selectExpr("id as doc_id", "'some text' as text", "if(id in (5, 6, 7, 8, 9, 10), 'rare', 'common') as lang")
-    langs = language.training_rows(ids, most=100)["lang"].to_pylist()
+    langs = [r.lang for r in language.training_rows(ids, most=100).collect()]
     assert langs.count("rare") >= 3
     assert 50 < langs.count("common") < 150
 
