@@ -25,8 +25,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: A term is a word of any length, within so many characters of a protected value.
-TERM = r"\p{L}[\p{L}\p{M}]*+"
+#: A term is a word of any length that touches no value, within so many characters of one.
+TERM = r"(?<![\x00\p{L}\p{M}])\p{L}[\p{L}\p{M}]*+(?!\x00)"
 REACH = 60
 #: Highest accepted share of a value's information (in bits) that a term may give.
 MOST_REVEALED = 0.5
@@ -52,45 +52,51 @@ def _values(text: Column, kind: str) -> Column:
     return F.filter(S.find_all(text, KINDS[kind]), lambda m: _valid(kind, m["value"]))
 
 
-def _value(text: Column, span: Column) -> Column:
-    """Hash of a span's kind and text."""
-    return F.xxhash64(span["kind"], F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-
-
-def _terms(text: Column, span: Column, spans: Column) -> Column:
-    """Terms beside one span: its value's hash, the term's hash and the term's place."""
-    first = F.greatest(span["start"] - REACH, F.lit(0))
-    last = F.least(span["end"] + REACH, F.length(text))
-    words = S.find_all(F.substring(text, first + 1, last - first), TERM)
-    # A word that the reach cuts through isn't whole.
-    whole = F.filter(words, lambda w: ((w["start"] > 0) | (first == 0)) & ((w["end"] < last - first) | (last == F.length(text))))
-    placed = F.transform(whole, lambda w: F.struct(
-        _value(text, span).alias("value"), F.xxhash64(F.lower(w["value"])).alias("term"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
-    ))
-    return F.filter(placed, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-
-
 def find_values(docs: DataFrame) -> DataFrame:
-    """Columns doc_id, ``base`` (spans by kind, then place), ``values`` (their hashes) and ``near`` (terms beside them)."""
+    """What the patterns find in each whole text.
+
+    Columns doc_id, ``base`` (spans by kind, then place), ``held`` (spans by
+    place with a hash of their value) and ``blanked``, the text without its
+    values, where there are any.
+    """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text"), *(_values(text, kind).alias(kind) for kind in KINDS))
     base = F.concat(*(S.of_kind(F.col(kind), kind, k) for k, kind in enumerate(KINDS)))
-    found = found.select("doc_id", "text", base.alias("base"))
-    near = F.when(F.size("base") > 0, F.flatten(F.transform("base", lambda s: _terms(F.col("text"), s, F.col("base")))))
-    values = F.transform("base", lambda s: _value(F.col("text"), s))
-    return found.select("doc_id", "base", values.alias("values"), near.alias("near"))
+    spans = (F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(F.lit(k), s["value"]).alias("value"))) for k in KINDS)
+    found = found.select("doc_id", "text", base.alias("base"), F.array_sort(F.concat(*spans)).alias("held"))
+    blanked = S.blank(F.col("text"), F.transform("held", lambda s: s.withField("kind", F.lit(""))))
+    return found.select("doc_id", "base", "held", F.when(F.size("held") > 0, blanked).alias("blanked"))
+
+
+def terms_beside(found: DataFrame) -> DataFrame:
+    """A row for each term beside a value: row, the hashes value and term, and the term's start and end.
+
+    Texts are cut twice, around a block of values and around each value, so
+    that a text with many values isn't read from its start for each of them.
+    """
+    blocks = found.where(F.size("held") > 0).select("row", F.length("blanked").alias("length"), "blanked", F.explode(S.blocks(F.col("held"))).alias("block"))
+    at = F.greatest(F.col("block")[0]["start"] - REACH, F.lit(0))
+    until = F.array_max(F.transform("block", lambda s: s["end"])) + REACH
+    parts = blocks.select("row", "length", "block", at.alias("at"), F.substring("blanked", at + 1, until - at).alias("part"))
+    each = parts.select("row", "length", "at", "part", F.explode("block").alias("span"))
+    first, last = F.greatest(F.col("span.start") - REACH, F.lit(0)), F.least(F.col("span.end") + REACH, F.col("length"))
+    each = each.select("row", "length", "span.value", first.alias("first"), last.alias("last"), F.substring("part", first - F.col("at") + 1, last - first).alias("beside"))
+    words = each.select("row", "length", "value", "first", "last", F.explode(S.find_all(F.col("beside"), TERM)).alias("word"))
+    start, end = F.col("word.start") + F.col("first"), F.col("word.end") + F.col("first")
+    # A word that the reach cuts through isn't whole.
+    whole = ((F.col("word.start") > 0) | (F.col("first") == 0)) & ((end < F.col("last")) | (F.col("last") == F.col("length")))
+    return words.where(whole).select("row", "value", F.xxhash64(F.lower("word.value")).alias("term"), start.alias("start"), end.alias("end"))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, path: str) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, near: DataFrame, path: str) -> DataFrame:
     """Pairs of value and term where the term gives the value away, from counts over all documents.
 
     A value in a share p of all documents holds -log2(p) bits.  A term that
     raises its chance from p to q gives log2(q / p) of them.
     """
     spark = docs.sparkSession
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.value", "near.term").distinct()
-    near.groupBy("value", "term").agg(F.count("*").alias("together")).write.parquet(f"{path}/together")
-    values = found.select("row", F.explode("values").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holding"))
+    near.select("row", "value", "term").distinct().groupBy("value", "term").agg(F.count("*").alias("together")).write.parquet(f"{path}/together")
+    values = found.select("row", F.explode("held.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holding"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     words = docs.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term"))
     # Both are written first, so that Spark knows their size and sends small lists to the other side of a join.
@@ -115,8 +121,9 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     path = run_dir(spark, "personal_data")
     find_values(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
-    revealing = revealing_terms(docs, found, path)
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
+    terms_beside(found).write.parquet(f"{path}/near")
+    near = spark.read.parquet(f"{path}/near")
+    revealing = revealing_terms(docs, found, near, path)
     span = F.struct(F.lit(len(KINDS)).alias("order"), F.lit("term").alias("kind"), F.col("start"), F.col("end"))
     added = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("added"))
     none = F.array().cast("array<struct<order:int,kind:string,start:int,end:int>>")

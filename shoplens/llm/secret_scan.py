@@ -24,8 +24,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex"]
-#: A token that may be an encoded secret: 20 characters or more with both a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: A token that may be an encoded secret: 20 characters or more with both a letter and a digit, touching nothing found before.
+TOKEN = r"(?<![\x00A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+(?!\x00)"
 ENCODINGS = {
     "0123456789abcdef": r"^[0-9a-f]+$",
     "0123456789ABCDEF": r"^[0-9A-F]+$",
@@ -100,11 +100,12 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     assign = F.arrays_zip(S.find_all(text, ASSIGN).alias("span"), F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)).alias("secret"))
     assign = F.transform(F.filter(assign, lambda x: F.length(x["secret"]) >= 6), lambda x: x["span"])
-    found = docs.select(F.struct(*keep).alias("document"), assign.alias("assign"), *(S.find_all(text, p).alias(n) for n, p in (("access", ACCESS), ("hex", HEX), ("token", TOKEN))))
+    found = docs.select(F.struct(*keep).alias("document"), text.alias("text"), assign.alias("assign"), *(S.find_all(text, p).alias(n) for n, p in (("access", ACCESS), ("hex", HEX))))
     base = F.concat(*(S.of_kind(F.col(kind), kind, k) for k, kind in enumerate(KINDS)))
-    found = found.select("document", "token", F.array_sort(F.transform(base, lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("base"))
-    new = F.filter("token", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    tokens = F.transform(new, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _tested(t["value"]).alias("test")))
+    found = found.select("document", "text", F.array_sort(F.transform(base, lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("base"))
+    blanked = F.when(F.size("base") > 0, S.blank(F.col("text"), F.col("base"))).otherwise(F.col("text"))
+    found = found.select("document", "base", blanked.alias("rest"))
+    tokens = F.transform(S.find_all(F.col("rest"), TOKEN), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _tested(t["value"]).alias("test")))
     return found.select("document", "base", tokens.alias("tokens"))
 
 
