@@ -22,12 +22,22 @@ from shoplens.streaming.runner import (
     StreamFolder,
     close_stream,
     file_sink,
+    read_output,
     replay,
     source_with_end,
     stream_folder,
     with_end,
 )
-from shoplens.streaming.stateful import ArrivalFails, ClickCap, FailBursts, FailPairs, SlidingCounter
+from shoplens.streaming.stateful import (
+    LATE_COLUMNS,
+    LATE_SCHEMA,
+    ArrivalFails,
+    ClickCap,
+    FailBursts,
+    FailPairs,
+    SlidingCounter,
+    count_buckets,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,9 +47,10 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _attempts(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str) -> DataFrame:
+def _attempts(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str,
+              max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed login attempts with a watermark; processors get epoch numbers, not timestamps."""
-    src = source_with_end(spark, tables_dir, "login_events", folder)
+    src = source_with_end(spark, tables_dir, "login_events", folder, max_files_per_trigger)
     typed = src.where(
         (F.col("seq").isNotNull() & F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()) | F.col(END_FLAG)
     )
@@ -59,16 +70,17 @@ def _pair_rows(df: DataFrame, within_s: int) -> DataFrame:
             "user %d failed to log in twice within %d seconds (attempts %d and %d)",
             F.col("user_id"), F.lit(within_s), F.col("first_seq"), F.col("last_seq"),
         ).alias("message"),
+        *LATE_COLUMNS,
     )
 
 
-PAIR_OUT = "user_id long, first_seq long, last_seq long, first_s long, last_s long"
+PAIR_OUT = f"user_id long, first_seq long, last_seq long, first_s long, last_s long, {LATE_SCHEMA}"
 
 
 def start_fail_pairs(spark: SparkSession, tables_dir: str, folder: StreamFolder, within_s: int = 2,
-                     delay: str = "3 seconds"):
+                     delay: str = "3 seconds", max_files_per_trigger: int | None = None):
     use_rocksdb(spark)
-    attempts = _attempts(spark, tables_dir, folder, delay)
+    attempts = _attempts(spark, tables_dir, folder, delay, max_files_per_trigger)
     pairs = attempts.groupBy("user_id").transformWithStateInPandas(
         FailPairs(within_s), PAIR_OUT, "Append", "EventTime"
     )
@@ -80,7 +92,7 @@ def login_fail_pairs_stream(spark: SparkSession, tables_dir: str, root: str | No
     use_utc(spark)
     folder = stream_folder(spark, "login_fail_pairs_stream", root)
     replay(spark, folder, ["login_events"], lambda: start_fail_pairs(spark, tables_dir, folder))
-    return spark.read.parquet(folder.output("pairs")).select(*PAIR_COLUMNS)
+    return read_output(spark, folder, "pairs").select(*PAIR_COLUMNS)
 
 
 def start_fail_bursts(spark: SparkSession, tables_dir: str, folder: StreamFolder, within_s: int = 2,
@@ -88,7 +100,7 @@ def start_fail_bursts(spark: SparkSession, tables_dir: str, folder: StreamFolder
     use_rocksdb(spark)
     attempts = _attempts(spark, tables_dir, folder, delay)
     bursts = attempts.groupBy("user_id").transformWithStateInPandas(
-        FailBursts(within_s, max_fails), "user_id long, first_s long, last_s long, fail_count long",
+        FailBursts(within_s, max_fails), f"user_id long, first_s long, last_s long, fail_count long, {LATE_SCHEMA}",
         "Append", "EventTime",
     )
     rows = bursts.select(
@@ -98,6 +110,7 @@ def start_fail_bursts(spark: SparkSession, tables_dir: str, folder: StreamFolder
         "fail_count",
         F.format_string("user %d failed to log in %d times within %d seconds",
                         F.col("user_id"), F.col("fail_count"), F.lit(within_s)).alias("message"),
+        *LATE_COLUMNS,
     )
     return [file_sink(rows, folder, "bursts")]
 
@@ -107,7 +120,7 @@ def login_fail_bursts_stream(spark: SparkSession, tables_dir: str, root: str | N
     use_utc(spark)
     folder = stream_folder(spark, "login_fail_bursts_stream", root)
     replay(spark, folder, ["login_events"], lambda: start_fail_bursts(spark, tables_dir, folder))
-    return spark.read.parquet(folder.output("bursts")).select(
+    return read_output(spark, folder, "bursts").select(
         "user_id", "first_fail_ts", "last_fail_ts", "fail_count", "message"
     )
 
@@ -128,22 +141,22 @@ def consecutive_login_fails_stream(spark: SparkSession, tables_dir: str, root: s
     use_utc(spark)
     folder = stream_folder(spark, "consecutive_login_fails_stream", root)
     replay(spark, folder, ["login_events"], lambda: start_consecutive_fails(spark, tables_dir, folder))
-    return spark.read.parquet(folder.output("consecutive")).select(*PAIR_COLUMNS)
+    return read_output(spark, folder, "consecutive").select(*PAIR_COLUMNS)
 
 
 CAP_OUT = ("kind string, seq long, user_id long, ad_id long, province string, city string, epoch_s long, "
-           "click_day date, day_clicks long")
+           f"click_day date, day_clicks long, {LATE_SCHEMA}")
 
 
 def start_click_cap(spark: SparkSession, tables_dir: str, folder: StreamFolder, limit: int = CLICK_LIMIT,
-                    tz: str = LOCAL_OFFSET, delay: str = "30 minutes"):
+                    tz: str = LOCAL_OFFSET, delay: str = "30 minutes", max_files_per_trigger: int | None = None):
     """Cap clicks per (user, ad, local day); passed clicks and warnings as two outputs.
 
     Both outputs come from one query, written as the partitions
     ``kind=pass`` and ``kind=warn`` of one file-sink dataset.
     """
     use_rocksdb(spark)
-    src = source_with_end(spark, tables_dir, "ad_clicks", folder)
+    src = source_with_end(spark, tables_dir, "ad_clicks", folder, max_files_per_trigger)
     clicks = src.where(
         (F.col("seq").isNotNull() & F.col("user_id").isNotNull() & F.col("ad_id").isNotNull()
          & F.col("epoch_s").isNotNull()) | F.col(END_FLAG)
@@ -186,10 +199,13 @@ def cap_warnings(spark: SparkSession, folder: StreamFolder, limit: int = CLICK_L
     )
 
 
-def _sliding(events: DataFrame, keys: list[str], size_ms: int, slide_ms: int) -> DataFrame:
-    out = ", ".join([*[f"{k} {t}" for k, t in keys], "window_end_ms long, count long"])
+def sliding_counts(events: DataFrame, keys: list[str], size_ms: int, slide_ms: int) -> DataFrame:
+    """Counts of each key in every sliding window, and late rows, of events with a watermark."""
+    typed = ", ".join(f"{k} {t}" for k, t in keys)
+    out = f"{typed}, window_end_ms long, count long, {LATE_SCHEMA}"
     names = [k for k, _ in keys]
-    counted = events.groupBy(*names).transformWithStateInPandas(
+    parts = events.mapInPandas(count_buckets(names, slide_ms), f"{typed}, {END_FLAG} boolean, epoch_ms long, n long")
+    counted = parts.groupBy(*names).transformWithStateInPandas(
         SlidingCounter(size_ms, slide_ms, names), out, "Append", "EventTime"
     )
     return counted.select(
@@ -197,6 +213,7 @@ def _sliding(events: DataFrame, keys: list[str], size_ms: int, slide_ms: int) ->
         F.timestamp_millis("window_end_ms").alias("window_end"),
         *names,
         "count",
+        *LATE_COLUMNS,
     )
 
 
@@ -214,8 +231,8 @@ def start_province_counts(spark: SparkSession, folder: StreamFolder, size_s: int
         "province", END_FLAG, (F.col("epoch_s") * 1000).alias("epoch_ms"),
         F.timestamp_seconds("epoch_s").alias("ts"),
     ).withWatermark("ts", delay).drop("ts")
-    counts = _sliding(events, [("province", "string")], size_s * 1000, slide_s * 1000)
-    rows = counts.select("window_start", "window_end", "province", F.col("count").alias("click_count"))
+    counts = sliding_counts(events, [("province", "string")], size_s * 1000, slide_s * 1000)
+    rows = counts.select("window_start", "window_end", "province", F.col("count").alias("click_count"), *LATE_COLUMNS)
     return [file_sink(rows, folder, "province_counts")]
 
 
@@ -229,7 +246,7 @@ def province_ad_clicks_stream(spark: SparkSession, tables_dir: str, root: str |
     close_stream(spark, folder, "passed_clicks", PASSED_SCHEMA, {"kind": "pass", "epoch_s": END_EPOCH_S})
     for query in start_province_counts(spark, folder):
         query.awaitTermination()
-    return spark.read.parquet(folder.output("province_counts"))
+    return read_output(spark, folder, "province_counts")
 
 
 def start_channel_counts(spark: SparkSession, tables_dir: str, folder: StreamFolder, size_s: int = 86_400,
@@ -240,9 +257,9 @@ def start_channel_counts(spark: SparkSession, tables_dir: str, folder: StreamFol
         (F.col("user_id").isNotNull() & F.col("epoch_ms").isNotNull()
          & ~F.col("behavior").eqNullSafe(F.lit("UNINSTALL"))) | F.col(END_FLAG)
     ).select("channel", "behavior", "epoch_ms", END_FLAG, F.timestamp_millis("epoch_ms").alias("ts"))
-    counts = _sliding(kept.withWatermark("ts", delay).drop("ts"), [("channel", "string"), ("behavior", "string")],
+    counts = sliding_counts(kept.withWatermark("ts", delay).drop("ts"), [("channel", "string"), ("behavior", "string")],
                       size_s * 1000, slide_s * 1000)
-    rows = counts.select("window_start", "window_end", "channel", "behavior", F.col("count").alias("event_count"))
+    rows = counts.select("window_start", "window_end", "channel", "behavior", F.col("count").alias("event_count"), *LATE_COLUMNS)
     return [file_sink(rows, folder, "channel_counts")]
 
 
@@ -251,4 +268,4 @@ def channel_counts_stream(spark: SparkSession, tables_dir: str, root: str | None
     use_utc(spark)
     folder = stream_folder(spark, "channel_counts_stream", root)
     replay(spark, folder, ["marketing_events"], lambda: start_channel_counts(spark, tables_dir, folder))
-    return spark.read.parquet(folder.output("channel_counts"))
+    return read_output(spark, folder, "channel_counts")

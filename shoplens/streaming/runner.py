@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.session import run_dir
 from shoplens.sources.tables import SCHEMAS, stream_table
+from shoplens.streaming.stateful import LATE_COLUMNS
 
 # 9999-12-31 23:59:59 UTC: the event time of the end-of-input row.
 END_EPOCH_S = 253_402_300_799
@@ -126,6 +127,24 @@ def file_sink(df: DataFrame, folder: StreamFolder, name: str, partition_by: list
     return run_until_drained(writer)
 
 
+def read_output(spark: SparkSession, folder: StreamFolder, name: str) -> DataFrame:
+    """The results in the run's output ``name``, without late rows."""
+    rows = spark.read.parquet(folder.output(name))
+    return rows.where(F.col("late_rows").isNull()).drop(*LATE_COLUMNS)
+
+
+def late_rows(spark: SparkSession, folder: StreamFolder, name: str) -> DataFrame:
+    """The input rows that came too late for the job writing the output ``name``.
+
+    ``late_ts`` is a row's event time and ``late_seq`` its arrival number,
+    where the table has one.  Jobs that count rows before sending them on
+    report as one row the ``late_rows`` of one key and window step.
+    """
+    rows = spark.read.parquet(folder.output(name)).where(F.col("late_rows").isNotNull())
+    watermark = F.timestamp_millis("watermark_ms").alias("watermark")
+    return rows.select(F.timestamp_millis("late_ms").alias("late_ts"), "late_seq", "late_rows", watermark)
+
+
 _TRIGGER: dict = {"availableNow": True}
 
 

@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import bitmap_offset
+from shoplens.functions.time import duration_seconds
 from shoplens.plans.items import rank_items
 from shoplens.plans.urls import rank_urls
 from shoplens.session import use_utc
 from shoplens.sources.lines import parse_access_lines
+from shoplens.streaming.detectors import sliding_counts, use_rocksdb
 from shoplens.streaming.runner import (
     END_FLAG,
     StreamFolder,
     file_sink,
+    read_output,
     replay,
     run_until_drained,
     source_with_end,
     stream_folder,
 )
+from shoplens.streaming.stateful import LATE_COLUMNS
 
 VIEW = "pv"
 
@@ -35,10 +39,11 @@ def not_end() -> F.Column:
     return ~F.col(END_FLAG)
 
 
-def _views(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str) -> DataFrame:
-    actions = source_with_end(spark, tables_dir, "shop_actions", folder)
+def _views(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str,
+           max_files_per_trigger: int | None = None) -> DataFrame:
+    actions = source_with_end(spark, tables_dir, "shop_actions", folder, max_files_per_trigger)
     return (
-        actions.where((F.col("behavior") == F.lit(VIEW)) | F.col(END_FLAG))
+        actions.where(((F.col("behavior") == F.lit(VIEW)) & F.col("epoch_s").isNotNull()) | F.col(END_FLAG))
         .withColumn("ts", F.timestamp_seconds("epoch_s"))
         .withWatermark("ts", delay)
     )
@@ -72,13 +77,15 @@ def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         raise
 
 
-def start_page_views(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str = "5 seconds"):
-    views = _views(spark, tables_dir, folder, delay)
-    counts = views.groupBy(F.window("ts", "1 hour")).agg(F.count_if(not_end()).alias("pv_count"))
-    closed = counts.where(F.col("pv_count") > 0).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "pv_count"
-    )
-    return [file_sink(closed, folder, "page_views")]
+def start_page_views(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str = "5 seconds",
+                     size: str = "1 hour", max_files_per_trigger: int | None = None):
+    """Views per window, counted in each task before they meet, with the views that came too late."""
+    use_rocksdb(spark)
+    views = _views(spark, tables_dir, folder, delay, max_files_per_trigger)
+    size_ms = duration_seconds(size) * 1000
+    events = views.select(F.lit(0).alias("site"), END_FLAG, (F.col("epoch_s") * 1000).alias("epoch_ms"))
+    counts = sliding_counts(events, [("site", "int")], size_ms, size_ms)
+    return [file_sink(counts.select("window_start", "window_end", F.col("count").alias("pv_count"), *LATE_COLUMNS), folder, "page_views")]
 
 
 def page_views_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -86,7 +93,7 @@ def page_views_stream(spark: SparkSession, tables_dir: str, root: str | None = N
     use_utc(spark)
     folder = stream_folder(spark, "page_views_stream", root)
     replay(spark, folder, ["shop_actions"], lambda: start_page_views(spark, tables_dir, folder))
-    return spark.read.parquet(folder.output("page_views"))
+    return read_output(spark, folder, "page_views")
 
 
 def start_unique_visitors(spark: SparkSession, tables_dir: str, folder: StreamFolder, delay: str = "5 seconds"):

@@ -56,7 +56,7 @@ def test_channel_stream_over_several_micro_batches(spark, sf001, tmp_path):
 
     import pyarrow.parquet as pq
 
-    from shoplens.streaming.runner import StreamFolder, replay
+    from shoplens.streaming.runner import StreamFolder, read_output, replay
 
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -71,7 +71,7 @@ def test_channel_stream_over_several_micro_batches(spark, sf001, tmp_path):
     folder = StreamFolder(str(tmp_path / "run"))
     replay(spark, folder, ["marketing_events"],
            lambda: detectors.start_channel_counts(spark, str(landing), folder, max_files_per_trigger=1))
-    _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
+    _same(read_output(spark, folder, "channel_counts"), marketing.channel_counts(spark, sf001))
 
 
 def test_login_pairs_stream_restart_keeps_state(spark, odd_dir, tmp_path):
@@ -79,7 +79,7 @@ def test_login_pairs_stream_restart_keeps_state(spark, odd_dir, tmp_path):
 
     import pyarrow.parquet as pq
 
-    from shoplens.streaming.runner import StreamFolder, replay
+    from shoplens.streaming.runner import StreamFolder, read_output, replay
 
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -95,7 +95,7 @@ def test_login_pairs_stream_restart_keeps_state(spark, odd_dir, tmp_path):
     pq.write_table(table.slice(half), str(landing / "login_events-0001.parquet"))
     os.utime(str(landing / "login_events-0001.parquet"), None)
     replay(spark, folder, ["login_events"], lambda: detectors.start_fail_pairs(spark, str(landing), folder))
-    got = spark.read.parquet(folder.output("pairs")).select(*logins.PAIR_COLUMNS)
+    got = read_output(spark, folder, "pairs").select(*logins.PAIR_COLUMNS)
     _same(got, logins.login_fail_pairs(spark, odd_dir))
 
 
@@ -104,7 +104,7 @@ def test_channel_stream_restart_keeps_buckets(spark, sf001, tmp_path):
 
     import pyarrow.parquet as pq
 
-    from shoplens.streaming.runner import StreamFolder, replay
+    from shoplens.streaming.runner import StreamFolder, read_output, replay
 
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -118,7 +118,7 @@ def test_channel_stream_restart_keeps_buckets(spark, sf001, tmp_path):
     pq.write_table(table.slice(half), str(landing / "marketing_events-0001.parquet"))
     replay(spark, folder, ["marketing_events"],
            lambda: detectors.start_channel_counts(spark, str(landing), folder))
-    _same(spark.read.parquet(folder.output("channel_counts")), marketing.channel_counts(spark, sf001))
+    _same(read_output(spark, folder, "channel_counts"), marketing.channel_counts(spark, sf001))
 
 
 def test_click_cap_restart_keeps_day_counters(spark, tmp_path):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplens.streaming import detectors, orders
-from shoplens.streaming.runner import StreamFolder, replay
+from shoplens.streaming.runner import StreamFolder, read_output, replay
 
 T = 1_700_000_000
 COLUMNS = {
@@ -42,7 +42,7 @@ def run_in_two_landings(spark, tmp_path, start, output, first, second):
     start(spark, str(landing), folder)
     land(second, 1)
     replay(spark, folder, list(first | second), lambda: start(spark, str(landing), folder))
-    return spark.read.parquet(folder.output(output)).collect()
+    return read_output(spark, folder, output).collect()
 
 
 # Made-up events: the first landing moves the watermark to T, the second one holds rows of exactly T.

@@ -10,7 +10,7 @@ import pytest
 from shoplens.plans import items, ingest, urls, visitors
 from shoplens.streaming import ingest as stream_ingest
 from shoplens.streaming import traffic
-from shoplens.streaming.runner import StreamFolder, replay
+from shoplens.streaming.runner import StreamFolder, read_output, replay
 
 
 def _same(a, b):
@@ -62,7 +62,7 @@ def test_page_views_restart_without_loss_or_repeat(spark, sf001, tmp_path):
         assert q.exception() is None
     land_parts(sf001, "shop_actions", str(landing), 3, [1, 2])
     replay(spark, folder, ["shop_actions"], lambda: traffic.start_page_views(spark, str(landing), folder))
-    _same(spark.read.parquet(folder.output("page_views")), visitors.page_views(spark, sf001))
+    _same(read_output(spark, folder, "page_views"), visitors.page_views(spark, sf001))
 
 
 def test_stream_loads_equal_batch_loads(spark, odd_dir, tmp_path):
