@@ -20,13 +20,10 @@ a large share of all attempts is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.time import SECONDS_PER_DAY, floor_div, local_day
+from shoplens.functions.time import SECONDS_PER_DAY, floor_div, floor_multiple, local_day
 from shoplens.operators.scan import neighbours, running_max
 from shoplens.session import use_utc
 from shoplens.sources.tables import read_table
@@ -110,52 +107,60 @@ def consecutive_fails(attempts: DataFrame, within_s: int = WITHIN_S, seq_block:
     ).withColumn("message", _pair_message(within_s))
 
 
-BURST_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fail_count bigint"
-
-
-def _burst_folder(within_s: int, max_fails: int):
-    """Fold sorted fail runs into bursts, carrying state across batches."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run = None
-        open_burst = None  # [user, t0, last, count]
-        for batch in batches:
-            users = batch["user_id"].to_numpy()
-            runs = batch["run_seq"].to_numpy()
-            times = batch["epoch_s"].to_numpy()
-            ends = batch["ends_run"].to_numpy()
-            stops = batch["stop_s"].to_numpy()
-            emitted = []
-            for i in range(len(batch)):
-                key = (users[i], runs[i])
-                if key != run:
-                    run, open_burst = key, None
-                t = int(times[i])
-                if open_burst is not None and t > open_burst[1] + within_s:
-                    if open_burst[3] > max_fails:
-                        emitted.append(tuple(open_burst))
-                    open_burst = None
-                if open_burst is None:
-                    open_burst = [int(users[i]), t, t, 1]
-                else:
-                    open_burst[2] = t
-                    open_burst[3] += 1
-                if ends[i]:
-                    stop = stops[i]
-                    cancelled = not pd.isna(stop) and int(stop) <= open_burst[1] + within_s
-                    if not cancelled and open_burst[3] > max_fails:
-                        emitted.append(tuple(open_burst))
-                    open_burst = None
-            if emitted:
-                user, first, last, count = zip(*emitted)
-                yield pd.DataFrame({
-                    "user_id": pd.Series(user, dtype="int64"),
-                    "first_fail_ts": pd.to_datetime(pd.Series(first, dtype="int64"), unit="s", utc=True),
-                    "last_fail_ts": pd.to_datetime(pd.Series(last, dtype="int64"), unit="s", utc=True),
-                    "fail_count": pd.Series(count, dtype="int64"),
-                })
-
-    return fold
+#: Shortest part of a run of fails that is handled on its own.
+BURST_CHUNK_S = 600
+
+
+def _run_bursts(fails: DataFrame, within_s: int) -> DataFrame:
+    """Cut each run of fails into bursts: user_id, first_s, last_s, fail_count and stop_s.
+
+    A burst takes in the fails up to ``within_s`` after its first, and the next
+    one starts at the first fail after that.  So where bursts start depends on
+    all of the run before.  To split a long run, each chunk of it is summed up
+    by one short list: for every moment at which a burst from before may end,
+    how far the chunk's own last burst reaches into the next chunk.  Following
+    these lists gives each chunk its first start, and all chunks are then cut
+    at the same time.
+    """
+    length = max(BURST_CHUNK_S, 50 * (within_s + 1))
+    # A chunk also sees the seconds after it that its last burst can reach.
+    seen_by = F.array_distinct(F.array(floor_multiple(F.col("epoch_s"), length), floor_multiple(F.col("epoch_s") - within_s, length)))
+    run = ["user_id", "run_seq"]
+    seconds = fails.select(*run, "epoch_s", "stop_s", F.explode(seen_by).alias("chunk_s")).groupBy(*run, "chunk_s", "epoch_s").agg(
+        F.count(F.lit(1)).alias("fails"), F.max("stop_s").alias("stop_s")
+    )
+    chunks = seconds.groupBy(*run, "chunk_s").agg(F.array_sort(F.collect_list(F.struct("epoch_s", "fails", "stop_s"))).alias("seconds"))
+    end = F.col("chunk_s") + length
+
+    def starts(free: Column, second: Column) -> Column:
+        return (second["epoch_s"] >= free) & (second["epoch_s"] < end)
+
+    def reach(taken: Column) -> Column:
+        """Seconds of the next chunk that are taken when the first ``taken`` of this one are."""
+        free = F.aggregate("seconds", F.col("chunk_s") + taken, lambda free, x: F.when(starts(free, x), x["epoch_s"] + within_s + 1).otherwise(free))
+        return F.greatest(free - end, F.lit(0)).cast("int")
+
+    summaries = chunks.select(*run, "chunk_s", F.transform(F.sequence(F.lit(0), F.lit(within_s)), reach).alias("reach"))
+    long_runs = summaries.groupBy(*run).agg(F.array_sort(F.collect_list(F.struct("chunk_s", "reach"))).alias("chunks")).where(F.size("chunks") > 1)
+    none = F.struct(F.lit(0).alias("taken"), F.array().cast("array<struct<chunk_s:bigint,taken:int>>").alias("done"))
+    follow = F.aggregate("chunks", none, lambda a, c: F.struct(
+        c["reach"][a["taken"]].alias("taken"), F.concat(a["done"], F.array(F.struct(c["chunk_s"].alias("chunk_s"), a["taken"].alias("taken")))).alias("done")
+    ))
+    taken = long_runs.select(*run, F.explode(follow["done"]).alias("chunk")).select(*run, "chunk.*")
+
+    placed = chunks.join(taken, [*run, "chunk_s"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    numbered = F.transform("seconds", lambda x, i: F.struct(x["epoch_s"].alias("epoch_s"), (i + 1).alias("at")))
+    first = F.struct((F.col("chunk_s") + F.col("taken")).alias("free"), F.array().cast("array<int>").alias("at"))
+    cut = F.aggregate(numbered, first, lambda a, x: F.when(
+        starts(a["free"], x), F.struct((x["epoch_s"] + within_s + 1).alias("free"), F.concat(a["at"], F.array(x["at"])).alias("at"))
+    ).otherwise(a))
+    bursts = placed.select("user_id", "seconds", F.explode(cut["at"]).alias("at"))
+    bursts = bursts.select("user_id", F.slice("seconds", F.col("at"), F.lit(within_s + 1)).alias("held"))
+    bursts = bursts.withColumn("held", F.filter("held", lambda x: x["epoch_s"] <= F.col("held")[0]["epoch_s"] + within_s))
+    return bursts.select(
+        "user_id", F.col("held")[0]["epoch_s"].alias("first_s"), F.element_at("held", -1)["epoch_s"].alias("last_s"),
+        F.aggregate("held", F.lit(0).cast("long"), lambda n, x: n + x["fails"]).alias("fail_count"), F.element_at("held", -1)["stop_s"].alias("stop_s"),
+    )
 
 
 def fail_bursts(
@@ -169,10 +174,10 @@ def fail_bursts(
     Attempts are scanned per user in event-time order.  A non-fail always
     leaves no burst open, and so does a gap longer than ``within_s`` (it is
     past any open deadline), so each user's attempts split into independent
-    runs of fails.  Runs are found with chunked scans; each run is then
-    folded in order by one small state machine, which reads the run as a
-    sorted stream and never holds it whole.  Only the run's last burst can be
-    cancelled: by a non-fail right after it, at or before its deadline.
+    runs of fails.  Runs are found with chunked scans, and long ones are cut
+    into bursts in chunks too, so no task grows with one account.  Only the
+    run's last burst can be cancelled: by a non-fail right after it, at or
+    before its deadline.
     """
     nb = neighbours(
         attempts.select("user_id", "seq", "epoch_s", "is_fail"),
@@ -180,23 +185,23 @@ def fail_bursts(
         ["epoch_s", "is_fail"],
     )
     gap_before = F.col("epoch_s") - F.col("prev_epoch_s") > F.lit(within_s)
-    gap_after = F.col("next_epoch_s") - F.col("epoch_s") > F.lit(within_s)
     fails = nb.where(F.col("is_fail")).select(
         "user_id", "seq", "epoch_s",
         (~F.col("has_prev") | ~F.col("prev_is_fail") | gap_before).alias("starts_run"),
-        (~F.col("has_next") | ~F.col("next_is_fail") | gap_after).alias("ends_run"),
-        F.when(F.col("has_next") & ~F.col("next_is_fail"), F.col("next_epoch_s")).alias("stop_s"),
+                F.when(F.col("has_next") & ~F.col("next_is_fail"), F.col("next_epoch_s")).alias("stop_s"),
     )
     with_run = running_max(
         fails, ["user_id"], ["epoch_s", "seq"], floor_div(F.col("epoch_s"), chunk_s),
         F.when(F.col("starts_run"), F.struct("epoch_s", "seq")), "run_start",
-    ).select("user_id", F.col("run_start.seq").alias("run_seq"), "seq", "epoch_s", "ends_run", "stop_s")
-    ordered = with_run.repartition("user_id", "run_seq").sortWithinPartitions("user_id", "run_seq", "epoch_s", "seq")
-    bursts = ordered.mapInPandas(_burst_folder(within_s, max_fails), BURST_SCHEMA)
+    ).select("user_id", F.col("run_start.seq").alias("run_seq"), "epoch_s", "stop_s")
+    bursts = _run_bursts(with_run, within_s).where(F.col("fail_count") > max_fails)
+    kept = bursts.where(F.col("stop_s").isNull() | (F.col("stop_s") > F.col("first_s") + within_s)).select(
+        "user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"), "fail_count"
+    )
     message = F.format_string(
         "user %d failed to log in %d times within %d seconds", F.col("user_id"), F.col("fail_count"), F.lit(within_s)
     )
-    return bursts.withColumn("message", message)
+    return kept.withColumn("message", message)
 
 
 def login_fail_pairs(spark: SparkSession, tables_dir: str, within_s: int = WITHIN_S) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -113,3 +114,15 @@ def test_detector_edges(spark, tmp_path):
 
 def test_bursts_match_recursive_sql(spark, odd_dir):
     assert assert_matches_sql(logins.login_fail_bursts(spark, odd_dir), odd_dir, logins.LOGIN_FAIL_BURSTS_SQL) > 0
+
+
+@pytest.mark.parametrize("within", [0, 2, 7])
+def test_bursts_of_a_run_that_lasts_for_hours(spark, tmp_path, within):
+    # Made-up attempts: a bot fails every few seconds for hours, with a rare success.
+    draw, t, rows = random.Random(within), 1_700_000_000, []
+    for seq in range(6000):
+        t += draw.choice((0, 0, 1, 1, 2))
+        rows.append((seq, 1 + seq % 2 * (seq > 3000), "10.0.0.1", "success" if draw.random() < 0.0005 else "fail", t))
+    want = burst_model([(s, u, k, e) for s, u, _, k, e in rows], within)
+    assert len(want) > 300
+    assert _bursts(spark, _write(spark, tmp_path, rows), within_s=within) == want
