@@ -27,6 +27,8 @@ SWITCH_PENALTY = 8.0
 NGRAMS = (1, 2, 3)
 TABLE_BITS = 16
 SLICE_BYTES = 8 << 20
+#: Bytes of text whose n-grams are looked up at once; their arrays take many times as much.
+GRAM_BYTES = 2 << 20
 #: A text's fit is held near the usual one by this many n-grams, since a few words prove little.
 PRIOR_GRAMS = 30
 #: Labelled texts that a language needs before they say how badly a text of it may fit.
@@ -98,7 +100,7 @@ def count_grams(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple, np.ndarray] = {}
-        for batch in T.slices(batches, most=SLICE_BYTES):
+        for batch in T.slices(batches, most=GRAM_BYTES):
             groups = batch.select(["lang", "odd"]).to_pylist()
             for lang, odd in {(g["lang"], g["odd"]) for g in groups}:
                 here = pa.array([(g["lang"], g["odd"]) == (lang, odd) for g in groups])
@@ -131,19 +133,20 @@ def fit_counts(languages: list[str], counts: np.ndarray) -> LanguageModel:
     return LanguageModel(languages, grams.astype(np.float32), scripts > 0.001 * scripts.sum(0), usual.astype(np.float32), typical)
 
 
-def train_halves(rows: DataFrame) -> tuple[LanguageModel, LanguageModel]:
-    """One model for each half of the labelled ``rows``."""
+def count_halves(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages of the labelled ``rows``, and for each half of the rows its counts (bucket x language)."""
     table = count_grams(rows).toArrow()
     languages = sorted(set(table["lang"].unique().to_pylist()))
     column = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts = np.zeros((2, (1 << TABLE_BITS) + len(SCRIPTS), len(languages)))
+    counts = np.zeros((2, (1 << TABLE_BITS) + len(SCRIPTS), len(languages)), np.float32)
     counts[table["odd"].to_numpy().astype(int), table["bucket"].to_numpy(), column] = table["often"].to_numpy()
-    return fit_counts(languages, counts[0]), fit_counts(languages, counts[1])
+    return languages, counts
 
 
 def train(rows: DataFrame) -> LanguageModel:
     """Fit the n-gram scores to the labelled ``rows`` of ``training_rows``."""
-    return train_halves(rows.withColumn("odd", F.lit(False)))[0]
+    languages, counts = count_halves(rows)
+    return fit_counts(languages, counts.sum(0, dtype=float))
 
 
 def word_scores(model: LanguageModel, words: pa.Array) -> np.ndarray:
@@ -179,18 +182,18 @@ def text_fits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     return np.where(number > 0, (total + PRIOR_GRAMS * model.typical) / (number + PRIOR_GRAMS), -np.inf)
 
 
-def least_fit(rows: DataFrame) -> float:
+def least_fit(rows: DataFrame, halves: list[LanguageModel]) -> float:
     """How badly a text may fit and still count as one of the labelled languages.
 
-    Each half of the labelled texts is judged by what the other half teaches.
+    Each half of the labelled texts is judged by the model of the other half.
     In each language the worst hundredth is set aside, so that wrong labels
     don't count, and the limit lies as far below the rest as they lie below
     the middle.  Without enough labelled texts every text with letters fits.
     """
-    shipped = rows.sparkSession.sparkContext.broadcast(train_halves(rows))
+    shipped = rows.sparkSession.sparkContext.broadcast(halves)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, most=SLICE_BYTES):
+        for batch in T.slices(batches, most=GRAM_BYTES):
             fits = [text_fits(model, batch.column("text")) for model in shipped.value]
             odd = batch.column("odd").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(np.where(odd, *fits))], ["lang", "fit"])
@@ -296,11 +299,13 @@ def drop_unknown(docs: DataFrame, rows: DataFrame) -> DataFrame:
     texts do (``least_fit``).  Without labelled rows every text with letters
     stays; null texts and those without a letter go.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((train(rows), least_fit(rows)))
+    languages, counts = count_halves(rows)
+    least = least_fit(rows, [fit_counts(languages, half.astype(float)) for half in counts])
+    shipped = docs.sparkSession.sparkContext.broadcast((fit_counts(languages, counts.sum(0, dtype=float)), least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, least = shipped.value
-        for batch in T.slices(batches, most=SLICE_BYTES):
+        for batch in T.slices(batches, most=GRAM_BYTES):
             yield batch.filter(pa.array(text_fits(model, batch.column("text")) >= least))
 
     return docs.mapInArrow(run, docs.schema)
