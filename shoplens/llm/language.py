@@ -303,12 +303,13 @@ def drop_unknown(docs: DataFrame, rows: DataFrame) -> DataFrame:
     least = least_fit(rows, [fit_counts(languages, half.astype(float)) for half in counts])
     shipped = docs.sparkSession.sparkContext.broadcast((fit_counts(languages, counts.sum(0, dtype=float)), least))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
         model, least = shipped.value
-        for batch in T.slices(batches, most=GRAM_BYTES):
-            yield batch.filter(pa.array(text_fits(model, batch.column("text")) >= least))
+        parts = T.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), most=GRAM_BYTES)
+        return pa.array(np.concatenate([np.zeros(0, bool), *(text_fits(model, part.column("text")) >= least for part in parts)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(fits("text"))  # texts go to Python, only the verdicts come back
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
