@@ -84,7 +84,7 @@ def print_report(report: DataFrame) -> None:
     Rows are streamed to the driver one partition at a time, so the report
     never has to fit in driver memory at once.
     """
-    for row in report.orderBy("window_end").toLocalIterator():
+    for row in report.orderBy("window_end").select("report").toLocalIterator():
         print(row["report"])
 
 

@@ -15,6 +15,7 @@ SCHEMAS = {
     "shop_actions": "user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint",
     "action_lines": "seq bigint, line string",
     "access_lines": "seq bigint, line string",
+    "order_lines": "seq bigint, line string",
     "marketing_events": "user_id string, behavior string, channel string, epoch_ms bigint",
     "ad_clicks": "seq bigint, user_id bigint, ad_id bigint, province string, city string, epoch_s bigint",
     "login_events": "seq bigint, user_id bigint, ip string, event_type string, epoch_s bigint",

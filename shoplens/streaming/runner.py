@@ -19,9 +19,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplens.session import run_dir
 from shoplens.sources.tables import SCHEMAS, stream_table
@@ -30,6 +31,11 @@ from shoplens.streaming.stateful import LATE_COLUMNS
 # 9999-12-31 23:59:59 UTC: the event time of the end-of-input row.
 END_EPOCH_S = 253_402_300_799
 END_FLAG = "end_of_input"
+END_LINES = {
+    "action_lines": f"0,0,0,end,{END_EPOCH_S}",
+    "access_lines": "0.0.0.0 - - 31/12/9999:23:59:59 +0000 END /",
+    "order_lines": f"0,end,,{END_EPOCH_S}",
+}
 
 
 @dataclass(frozen=True)
@@ -86,12 +92,9 @@ def end_row(table: str) -> dict:
     row = dict.fromkeys(names)
     if table == "marketing_events":
         row["epoch_ms"] = END_EPOCH_S * 1_000
-    elif table in ("action_lines", "access_lines"):
+    elif table in END_LINES:
         row["seq"] = -1
-        row["line"] = (
-            f"0,0,0,end,{END_EPOCH_S}" if table == "action_lines"
-            else "0.0.0.0 - - 31/12/9999:23:59:59 +0000 END /"
-        )
+        row["line"] = END_LINES[table]
     else:
         row["epoch_s"] = END_EPOCH_S
         if "seq" in row:
@@ -145,6 +148,25 @@ def late_rows(spark: SparkSession, folder: StreamFolder, name: str) -> DataFrame
     return rows.select(F.timestamp_millis("late_ms").alias("late_ts"), "late_seq", "late_rows", watermark)
 
 
+def print_output(spark: SparkSession, folder: StreamFolder, name: str, schema: StructType, line: Column) -> StreamingQuery:
+    """Print the results in the run's output ``name`` as they appear, one ``line`` each.
+
+    ``schema`` is that of the rows written there.  The printer has a checkpoint
+    of its own: after a restart it goes on with new results, and prints only a
+    micro-batch that was cut short again.  Rows come to the console one
+    partition at a time.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.output(name))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)  # the first result may still be to come
+
+    def show(batch: DataFrame, _: int) -> None:
+        for row in batch.select(line.alias("line")).toLocalIterator():
+            print(row["line"], flush=True)
+
+    results = spark.readStream.schema(schema).parquet(folder.output(name)).where(F.col("late_rows").isNull())
+    return run_until_drained(results.writeStream.foreachBatch(show).option("checkpointLocation", folder.checkpoint(f"{name}_printed")))
+
+
 _TRIGGER: dict = {"availableNow": True}
 
 

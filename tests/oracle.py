@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 TABLES = [
     "shop_actions", "action_lines", "access_lines", "marketing_events",
-    "ad_clicks", "login_events", "order_events", "receipts", "gateway_logins",
+    "ad_clicks", "login_events", "order_events", "receipts", "gateway_logins", "order_lines",
 ]
 
 
