@@ -96,6 +96,28 @@ def decode(encoding, ids: np.ndarray, leaf: int = LEAF) -> bytes:
     return decode(encoding, ids[:middle], leaf) + decode(encoding, ids[middle:], leaf)
 
 
+def encode_batches(encoding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Columns doc_id and ids of batches of texts."""
+    for batch in T.slices(batches):
+        ids = [encode(encoding, x or "").astype(np.int32) for x in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+
+def digest_batches(encoding, batches: Iterator[pa.RecordBatch], keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Token counts and digests of batches of ids; ``keep_ids`` adds the ids."""
+    for batch in batches:
+        column = batch.column("ids")
+        flat, offsets = column.flatten().to_numpy().astype("<u4"), column.offsets.to_numpy()
+        each = [flat[a:b] for a, b in zip(offsets - offsets[0], offsets[1:] - offsets[0], strict=False)]
+        columns = {
+            "doc_id": batch.column("doc_id"),
+            "n_tokens": pa.array([len(x) for x in each], pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in each], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(decode(encoding, x)).hexdigest() for x in each], pa.string()),
+        }
+        yield pa.RecordBatch.from_pydict(columns | ({"ids": column} if keep_ids else {}))
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """Columns doc_id and ids (the whole text as token ids) for each input row.
 
@@ -103,46 +125,28 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     each give a row; other columns are ignored.
     """
     data = T.ship_file(docs.sparkSession, ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(data.value)
-        for batch in T.slices(batches):
-            ids = [encode(encoding, x or "").astype(np.int32) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encode_batches(load_encoding(data.value), batches), "doc_id bigint, ids array<int>")
 
 
 def digest_encodings(encoded: DataFrame, ranks: str, keep_ids: bool = False) -> DataFrame:
     """Decode token ids, and give a digest of the ids and of the decoded bytes; ``keep_ids`` adds the ids."""
     data = T.ship_file(encoded.sparkSession, ranks)
+    schema = f"{SCHEMA}, ids array<int>" if keep_ids else SCHEMA
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: digest_batches(load_encoding(data.value), batches, keep_ids), schema)
+
+
+def encode_and_digest(docs: DataFrame, ranks: str, keep_ids: bool = False) -> DataFrame:
+    """``encode_documents`` and ``digest_encodings`` in one pass, so that each task needs one Python worker, not two."""
+    data = T.ship_file(docs.sparkSession, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(data.value)
-        for batch in batches:
-            column = batch.column("ids")
-            flat, offsets = column.flatten().to_numpy().astype("<u4"), column.offsets.to_numpy()
-            each = [flat[a:b] for a, b in zip(offsets - offsets[0], offsets[1:] - offsets[0], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(x) for x in each], pa.int64()),
-                    pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in each], pa.string()),
-                    pa.array([hashlib.sha256(decode(encoding, x)).hexdigest() for x in each], pa.string()),
-                ],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    def run_and_keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for digests in run(iter([batch])):
-                yield pa.RecordBatch.from_arrays([*digests.columns, batch.column("ids")], [*digests.schema.names, "ids"])
-
-    columns = encoded.select("doc_id", "ids")
-    return columns.mapInArrow(run_and_keep, f"{SCHEMA}, ids array<int>") if keep_ids else columns.mapInArrow(run, SCHEMA)
+        return digest_batches(encoding, encode_batches(encoding, batches), keep_ids)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"{SCHEMA}, ids array<int>" if keep_ids else SCHEMA)
 
 
 def round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again and give digests of both."""
     ranks = T.tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir)
-    return digest_encodings(encode_documents(T.read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return encode_and_digest(T.read_table(spark, tables_dir, "documents"), ranks)
