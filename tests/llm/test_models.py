@@ -1,5 +1,6 @@
 """Held-out accuracy of the language and toxicity models, and their odd rows."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,17 @@ def test_texts_in_other_languages_are_dropped(spark, sf01):
     assert sorted(r.doc_id for r in unlabelled.collect()) == [-2, -1]
 
 
+def test_a_text_that_switches_at_every_word_fits_worse(spark):
+    # Invented sentences in two languages, and their words dealt out in turn.
+    english, german = "the cat and the dog went to the house with them ", "der hund und die katze gingen nicht in das haus "
+    rows = [(i, text * 3, lang) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 20)]
+    model = language.train(language.training_rows(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
+    mixed = " ".join(w for pair in zip(english.split(), german.split(), strict=False) for w in pair)
+    apart = " ".join([*english.split()[:10], *german.split()[:10]])
+    fits = language.text_fits(model, pa.array([" ".join(mixed.split()[:20]), apart]))
+    assert fits[0] < fits[1] - 0.01
+
+
 def test_a_wrong_label_does_not_open_the_language_filter(spark, sf01):
     docs = T.read_table(spark, sf01, "documents").select("doc_id", "text", "lang")
     # An invented wrong label: a text in Cyrillic script marked as English.
