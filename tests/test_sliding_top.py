@@ -41,3 +41,15 @@ def test_rows_between_the_steps_do_not_grow_with_the_values(spark):
     found = sliding_leaders(df, "url", "ts", 5, "10 minutes", "5 seconds")
     windows = found.select("window_end").distinct().count()
     assert windows == 131 and found.count() <= windows * 5 * sliding_top.PARTS
+
+
+def test_report_is_made_of_the_leaders_only(spark, tmp_path, capsys):
+    log_lines(spark, made_up_requests(0, 60), str(tmp_path / "access_lines.parquet"))
+    report = urls.top_urls_report(spark, str(tmp_path))
+    report.explain()
+    assert "FlatMapGroupsInPandas" in capsys.readouterr().out
+    ranks = {(r.window_end, r.rank): f"NO{r.rank}:\turl={r.url}\tcount={r.request_count}" for r in urls.top_urls(spark, str(tmp_path)).collect()}
+    for window_end, text in report.collect():
+        lines = text.split("\n")[1:-1]
+        assert lines == [ranks.pop((window_end, i)) for i in range(1, len(lines) + 1)]
+    assert not ranks
