op6_fingerprints: search the spots of each text once

Symptom: Fingerprinting spent nearly all of its CPU time on pattern searches.
Evidence: The condition for texts without a spot repeated the whole search in the plan, so each of the three texts of a document was searched twice; one stage took 184 of the task seconds.
Fix: nullif works out the signatures once, and coalesce puts the signature of all letters in place of an empty set. Fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1315 -> 877 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 99 -> 62 s, peak JVM execution memory of a task 106 -> 140 MB; at 6 GB of input CPU 11847 -> 7803 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 117 -> 115 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 583 -> 369 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -40,7 +40,9 @@ def signatures(text: Column) -> Column:
     chain = r"(?:# )*+\p{L}++ " * CHAIN
     spots = F.regexp_extract_all(marked, F.lit(f"# (?=({chain}))"), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.crc32(F.replace(s, F.lit("# "), F.lit("")).cast("binary")))))
-    return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.crc32(plain.cast("binary"))))
+    # nullif works the hashes out once; a condition on them would do so twice.
+    found = F.nullif(hashes, F.array().cast("array<bigint>"))
+    return F.coalesce(found, F.array(F.crc32(plain.cast("binary"))))
 
 
 def render(signs: Column) -> Column:

@@ -1,6 +1,7 @@
 """Near copies, benchmark leaks and fingerprints on small corpora with odd rows."""
 
 import random
+import zlib
 
 from shoplens.llm import decontamination, near_dedup, spot_signatures
 from tests.llm.exact import exact_components
@@ -94,3 +95,19 @@ def test_likeness_falls_with_edits(spark):
     signs = row.select(*(spot_signatures.signatures(row[x]).alias(x) for x in "abcd"))
     same, near, other, none = signs.select(*(spot_signatures.likeness(signs.a, signs[x]) for x in "abcd")).first()
     assert same == 1 and 0.5 < near < 1 and other == none == 0
+
+
+def test_texts_without_spots_are_signed_by_their_letters(spark):
+    wanted = {
+        None: [None], "": [zlib.crc32(b" ")], "Plain, 7 words!": [zlib.crc32(b"plain words  ")], "the end": [zlib.crc32(b"the end ")],
+        "see the old cat, The OLD cat": [zlib.crc32(b"old cat ")],
+    }
+    docs = spark.createDataFrame([*enumerate(wanted)], "doc_id bigint, text string")
+    signed = docs.select("doc_id", spot_signatures.signatures(docs.text).alias("signs"))
+    assert [r.signs for r in signed.orderBy("doc_id").collect()] == [*wanted.values()]
+
+
+def test_spots_are_searched_once_for_each_text(spark):
+    docs = spark.createDataFrame([(1, "see the old cat")], "doc_id bigint, text string")
+    plan = docs.select(spot_signatures.signatures(docs.text).alias("signs"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
